@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import metrics, usage
+from carelake.plans import metrics, search, staff, usage, views
 from carelake.sources.tables import load_tables
 
 AS_OF = metrics.AS_OF
@@ -139,3 +139,74 @@ def insurance_breakdown(spark: SparkSession, path: str, insurance_id: int | None
 def insurance_totals(spark: SparkSession, path: str, insurance_id: int | None = None,
                      date_from: str = "2025-01-01", date_to: str = "2025-06-30") -> DataFrame:
     return metrics.insurance_totals(load_tables(spark, path), insurance_id, date_from, date_to)
+
+
+# Entity views
+
+def guardian_profiles(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return views.guardian_profiles(load_tables(spark, path), as_of)
+
+
+def guardian_children(spark: SparkSession, path: str) -> DataFrame:
+    return views.guardian_children(load_tables(spark, path))
+
+
+def patient_profiles(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return views.patient_profiles(load_tables(spark, path), as_of)
+
+
+def chat_summaries(spark: SparkSession, path: str) -> DataFrame:
+    return views.chat_summaries(load_tables(spark, path))
+
+
+def chat_transcripts(spark: SparkSession, path: str) -> DataFrame:
+    return views.chat_transcripts(load_tables(spark, path))
+
+
+def chat_list_page(spark: SparkSession, path: str, derivation: str = "home", date_from: str = "2025-01-01",
+                   date_to: str = "2025-09-30", page: int = 2, page_limit: int = 20) -> DataFrame:
+    return views.chat_list_page(load_tables(spark, path), derivation, date_from, date_to, page, page_limit)
+
+
+def payment_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return views.payment_ledger(load_tables(spark, path))
+
+
+def account_overview(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return views.account_overview(load_tables(spark, path), as_of)
+
+
+def portal_onboarding(spark: SparkSession, path: str, only_missing: bool = True) -> DataFrame:
+    return views.portal_onboarding(load_tables(spark, path), only_missing)
+
+
+def plan_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return views.plan_catalog(load_tables(spark, path))
+
+
+def insurer_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return views.insurer_catalog(load_tables(spark, path))
+
+
+# Search and directories
+
+def account_search(spark: SparkSession, path: str, q: str = "0001") -> DataFrame:
+    return search.account_search(load_tables(spark, path), q)
+
+
+def patient_search(spark: SparkSession, path: str, q: str = "mar") -> DataFrame:
+    return search.patient_search(load_tables(spark, path), q)
+
+
+def guardian_directory_page(spark: SparkSession, path: str, q: str = "perez", page: int = 1,
+                            page_limit: int = 20) -> DataFrame:
+    return search.guardian_directory_page(load_tables(spark, path), q, page, page_limit)
+
+
+def staff_directory(spark: SparkSession, path: str, role: str | None = None,
+                    dashboard_only: bool = False) -> DataFrame:
+    return staff.staff_directory(load_tables(spark, path), role, dashboard_only)
+
+
+def staff_search(spark: SparkSession, path: str, q: str = "admin") -> DataFrame:
+    return search.staff_search(load_tables(spark, path), q)
