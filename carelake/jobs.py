@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import metrics, search, staff, usage, views
+from carelake.plans import clinical, metrics, search, staff, usage, views
 from carelake.sources.tables import load_tables
 
 AS_OF = metrics.AS_OF
@@ -210,3 +210,29 @@ def staff_directory(spark: SparkSession, path: str, role: str | None = None,
 
 def staff_search(spark: SparkSession, path: str, q: str = "admin") -> DataFrame:
     return search.staff_search(load_tables(spark, path), q)
+
+
+# Clinical histories
+
+def clinical_header(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return clinical.clinical_header(load_tables(spark, path), as_of)
+
+
+def consult_reason(spark: SparkSession, path: str) -> DataFrame:
+    return clinical.consult_reason(load_tables(spark, path))
+
+
+def consult_guidance(spark: SparkSession, path: str) -> DataFrame:
+    return clinical.consult_guidance(load_tables(spark, path))
+
+
+def consult_flags(spark: SparkSession, path: str) -> DataFrame:
+    return clinical.consult_flags(load_tables(spark, path))
+
+
+def clinical_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return clinical.clinical_timeline(load_tables(spark, path))
+
+
+def clinical_history_export(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return clinical.clinical_history_export(load_tables(spark, path), as_of)

@@ -75,3 +75,17 @@ def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_li
 
 def total_pages(total: int, limit: int) -> int:
     return math.ceil(total / limit) if total else 0
+
+
+def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name: str = "number") -> DataFrame:
+    """Add the 1-based ordinal of each row within its ``key`` group, in ``order``.
+
+    A window partitioned by ``key`` sorts a whole group in one task, which
+    fails when one key holds a large share of the rows. Here the rows get a
+    global position in (key, order) from ``with_position``, which splits a hot
+    key across range partitions, and the group's first position (a partial
+    aggregate) is subtracted."""
+    ranked = with_position(df, [F.col(key).asc_nulls_first(), *order], "_pos")
+    first = ranked.groupBy(key).agg(F.min("_pos").alias("_first"))
+    out = ranked.join(first, key)
+    return out.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_pos", "_first")
