@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import clinical, metrics, search, staff, usage, views
+from carelake.plans import approx, clinical, households, integrity, metrics, search, sessions, staff, usage, views
+from carelake.sources import snapshot
 from carelake.sources.tables import load_tables
+from carelake.streaming import streams
 
 AS_OF = metrics.AS_OF
 
@@ -236,3 +238,59 @@ def clinical_timeline(spark: SparkSession, path: str) -> DataFrame:
 
 def clinical_history_export(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
     return clinical.clinical_history_export(load_tables(spark, path), as_of)
+
+
+# Integrity, snapshots and lifecycle
+
+def work_dir(spark: SparkSession, job: str, path: str) -> str:
+    """A folder of this job for this source, under the cluster's shared folder. The same
+    source gives the same folder, so a rerun resumes or rewrites instead of duplicating."""
+    return f"{snapshot.shared_dir(spark)}/carelake/{job}/{snapshot.snapshot_id(job, path)}"
+
+
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_constraints(load_tables(spark, path))
+
+
+def snapshot_ingest(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.snapshot_ingest(spark, path, work_dir(spark, "snapshot_ingest", path))
+
+
+def snapshot_publish(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    tables = {name: t.get(name) for name in integrity.schemas.CORE_TABLES}
+    target = work_dir(spark, "snapshot_publish", path)
+    return integrity.snapshot_publish(spark, tables, target, snapshot.snapshot_id("publish", path))
+
+
+def inactive_session_sweep(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return sessions.inactive_session_sweep(load_tables(spark, path), as_of)
+
+
+def family_groups(spark: SparkSession, path: str) -> DataFrame:
+    return households.family_groups(load_tables(spark, path))
+
+
+def active_accounts_approx(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return approx.active_accounts_approx(load_tables(spark, path), as_of)
+
+
+def confirmed_payers_approx(spark: SparkSession, path: str) -> DataFrame:
+    return approx.confirmed_payers_approx(load_tables(spark, path))
+
+
+# Streams
+
+def usage_by_day_stream(spark: SparkSession, path: str) -> DataFrame:
+    base = work_dir(spark, "usage_by_day_stream", path)
+    return streams.usage_by_day_stream(spark, path, f"{base}/table", f"{base}/checkpoint")
+
+
+def session_answer_stream(spark: SparkSession, path: str) -> DataFrame:
+    base = work_dir(spark, "session_answer_stream", path)
+    return streams.session_answer_stream(spark, path, f"{base}/table", f"{base}/checkpoint")
+
+
+def message_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
+    base = work_dir(spark, "message_stream_ingest", path)
+    return streams.message_stream_ingest(spark, path, f"{base}/table", f"{base}/checkpoint")
