@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import approx, clinical, households, integrity, metrics, search, sessions, staff, usage, views
+from carelake.plans import (approx, clinical, export, households, integrity, metrics, search, sessions, staff,
+                            triage_model, usage, views)
 from carelake.sources import snapshot
 from carelake.sources.tables import load_tables
 from carelake.streaming import streams
@@ -294,3 +295,16 @@ def session_answer_stream(spark: SparkSession, path: str) -> DataFrame:
 def message_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     base = work_dir(spark, "message_stream_ingest", path)
     return streams.message_stream_ingest(spark, path, f"{base}/table", f"{base}/checkpoint")
+
+
+# Model and export
+
+def triage_text_model(spark: SparkSession, path: str) -> DataFrame:
+    """Scores held-out sessions and writes the fitted token table beside the job's folder."""
+    model = f"{work_dir(spark, 'triage_text_model', path)}/model"
+    return triage_model.triage_text_model(load_tables(spark, path), model)
+
+
+def dashboard_metrics_export(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    out = f"{work_dir(spark, 'dashboard_metrics_export', path)}/metrics"
+    return export.export_metrics(load_tables(spark, path), out, as_of)
