@@ -20,6 +20,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.relational import attach
+
 MAX_PAGE_LIMIT = 200
 
 
@@ -70,7 +72,7 @@ def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_li
     rows = ranked.filter(F.col(name) > (page - 1) * limit)
     totals = df.agg(F.count(F.lit(1)).alias("total"))
     totals = totals.withColumn("total_pages", F.ceil(F.col("total") / F.lit(limit)).cast("bigint"))
-    return rows.crossJoin(totals)
+    return attach(rows, totals)
 
 
 def total_pages(total: int, limit: int) -> int:

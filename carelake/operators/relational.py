@@ -66,9 +66,17 @@ def flag_join(df: DataFrame, on: Column | str, keys: DataFrame, key: str, flag:
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Add the columns of ``scalars``, a global aggregate (exactly one row), to every row of ``df``.
+
+    A global ``agg`` without grouping always yields one row, so the product has
+    as many rows as ``df``; Spark plans it as a broadcast of that single row."""
+    return df.crossJoin(scalars)
+
+
 def one_row(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregate frames side by side (a cross join of 1x1 frames)."""
+    """Combine one-row global aggregates side by side into one row."""
     out = frames[0]
     for f in frames[1:]:
-        out = out.crossJoin(f)
+        out = attach(out, f)
     return out

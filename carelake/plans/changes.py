@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import codes, dates, text
 from carelake.functions.dates import AsOf
+from carelake.operators.relational import attach
 from carelake.sources import schemas
 from carelake.sources.tables import Tables
 
@@ -267,7 +268,8 @@ def apply_plan_changes(t: Tables, changes: DataFrame, as_of: AsOf = AS_OF, batch
                  .agg(F.count(F.lit(1)).alias("_confirmed")))
     cheapest = cheapest_premium_plan(t.subscription_plans)
     j = (c.join(first, "user_id", "left").join(users.withColumn("_exists", F.lit(True)), "user_id", "left")
-         .join(cur, "user_id", "left").join(confirmed, "user_id", "left").crossJoin(cheapest))
+         .join(cur, "user_id", "left").join(confirmed, "user_id", "left"))
+    j = attach(j, cheapest)
     premium = F.col("plan").isin("premium_monthly", "premium_annual")
     outcome = (F.when(F.col("_exists").isNull(), "not_found")
                .when(~F.coalesce(F.col("plan").isin(*PLANS), F.lit(False)), "invalid")
@@ -331,7 +333,8 @@ def ingest_payments(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF, batch_i
                 .unionByName(active.select("id", F.lit("annual").alias("_cycle"), F.col("price_annual_usd").alias("_amount")))
                 .groupBy("_cycle", "_amount").agg(F.min("id").alias("_price_plan")))
     cheapest = active.agg(F.min_by("id", F.struct("price_monthly_usd", "id")).alias("_cheapest"))
-    r = r.join(known, "plan_id", "left").join(by_price, ["_cycle", "_amount"], "left").crossJoin(cheapest)
+    r = r.join(known, "plan_id", "left").join(by_price, ["_cycle", "_amount"], "left")
+    r = attach(r, cheapest)
     plan = F.when(F.col("_plan_known").isNotNull(), F.col("plan_id")).otherwise(F.coalesce("_price_plan", "_cheapest"))
     accepted = F.col("outcome") == "accepted"
     rows = r.select(
@@ -525,7 +528,7 @@ def upsert_insurers(t: Tables, changes: DataFrame) -> ChangeResult:
     ok = c.filter(F.col("outcome") == "accepted")
     max_id = ins.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     # Inserts of one batch: a small, batch-sized ordering.
-    new_rows = (ok.filter(F.col("op") == "insert").crossJoin(max_id)
+    new_rows = (attach(ok.filter(F.col("op") == "insert"), max_id)
                 .withColumn("id", (F.col("_max") + F.row_number().over(Window.orderBy("seq"))).cast("int"))
                 .select("id", "name", F.coalesce(F.col("active"), F.lit(True)).alias("active")))
     patches = fold_last(ok.filter(F.col("op") == "patch"), "id", ["name", "active"])
@@ -561,7 +564,7 @@ def guard_admin_changes(t: Tables, requests: DataFrame) -> DataFrame:
     pool_size = pool.agg(F.count(F.lit(1)).alias("_pool"))
     r = requests.join(live.withColumn("_live", F.lit(True)), "user_id", "left").join(pool, "user_id", "left")
     first = r.groupBy("user_id").agg(F.min("seq").alias("_first"))
-    r = r.join(first, "user_id").crossJoin(pool_size)
+    r = attach(r.join(first, "user_id"), pool_size)
     removes = F.coalesce(F.col("removes_access"), F.lit(True))
     base = (F.when(F.col("_live").isNull(), "not_found")
             .when(removes & (F.col("user_id") == F.col("actor_id")), "conflict"))
@@ -573,7 +576,7 @@ def guard_admin_changes(t: Tables, requests: DataFrame) -> DataFrame:
     r = r.join(k, "seq", "left")
     accepted_pooled = F.col("_k").isNotNull() & (F.col("_pool") - F.col("_k") >= 1)
     taken = r.filter(accepted_pooled).agg(F.count(F.lit(1)).alias("_taken"))
-    r = r.crossJoin(taken)
+    r = attach(r, taken)
     # Requests for super administrators outside the pool need one pooled admin left.
     unpooled_admin = (F.col("role") == "super_admin") & F.col("_pooled").isNull()
     outcome = (F.when(F.col("_base").isNotNull(), F.col("_base"))

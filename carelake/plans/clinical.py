@@ -153,26 +153,28 @@ def clinical_timeline(t: Tables) -> DataFrame:
 
 
 def clinical_history_export(t: Tables, as_of: AsOf = AS_OF) -> DataFrame:
-    """One nested record per child with a guardian: header, session count, numbered timeline
-    ([] when none) and the document's file-name slug."""
+    """One row per child with a guardian: the header as a struct, the number of sessions and the
+    document's file name. The numbered timeline stays a flat table keyed by child
+    (``clinical_timeline``) and is written beside the headers by ``write_clinical_histories``, so a
+    child with very many sessions never becomes one oversized record."""
     header = clinical_header(t, as_of)
-    tl = clinical_timeline(t)
-    item = F.struct(F.col("number").alias("_n"), F.struct(*[c for c in tl.columns if c != "dependent_id"])
-                    .alias("entry"))
-    per = tl.groupBy("dependent_id").agg(F.array_sort(F.collect_list(item)).alias("_tl"),
-                                         F.count(F.lit(1)).alias("sessions"))
-    per = per.select("dependent_id", "sessions", F.transform("_tl", lambda x: x["entry"]).alias("timeline"))
-    out = header.join(per, "dependent_id", "left")
-    empty = F.array().cast(per.schema["timeline"].dataType)
+    counts = t.chat_sessions.filter(F.col("dependent_id").isNotNull()).groupBy("dependent_id").agg(
+        F.count(F.lit(1)).alias("sessions"))
+    out = header.join(counts, "dependent_id", "left")
     return out.select(
-        F.struct(*[F.col(c) for c in header.columns]).alias("header"),
         "dependent_id",
+        F.struct(*[F.col(c) for c in header.columns]).alias("header"),
         F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
-        F.coalesce("timeline", empty).alias("timeline"),
         F.concat(F.lit("historia-clinica-"), text.slug("name"), F.lit(".json")).alias("file_name"),
     )
 
 
-def write_clinical_histories(df: DataFrame, path: str) -> None:
-    """Write the nested histories as JSON lines, one object per child."""
-    df.write.mode("errorifexists").json(path)
+def write_clinical_histories(t: Tables, out: str, as_of: AsOf = AS_OF) -> dict[str, str]:
+    """Write every child's history as JSON lines: headers, and the timeline sorted by child and
+    number so one child's entries are contiguous. Returns the two folders."""
+    out = out.rstrip("/")
+    paths = {"headers": f"{out}/headers", "timeline": f"{out}/timeline"}
+    clinical_history_export(t, as_of).write.mode("overwrite").json(paths["headers"])
+    (clinical_timeline(t).repartitionByRange("dependent_id").sortWithinPartitions("dependent_id", "number")
+     .write.mode("overwrite").json(paths["timeline"]))
+    return paths

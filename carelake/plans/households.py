@@ -5,7 +5,9 @@ guardian-child link graph. Links are star edges (child to each of its
 guardians), never all guardian pairs of a child, so a child with many
 guardians adds as many edges as links. Each round is two grouped minimums
 (partial aggregation makes a hot child or guardian cheap) and the labels are
-checkpointed every round so the lineage stays one round long.
+checkpointed every round so the lineage stays one round long. Each round also
+follows labels one hop (pointer jumping), so long chains converge in a
+logarithmic number of rounds.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         via = edges.join(child, "dependent_id").groupBy("guardian_id").agg(F.min("label").alias("_via"))
         nxt = labels.join(via, "guardian_id", "left").select(
             "guardian_id", F.least("label", "_via").alias("label"), F.col("label").alias("_old"))
+        # Pointer jumping: a label is itself a guardian whose own label is never larger, so
+        # following it halves the remaining distance and keeps the number of rounds logarithmic.
+        hop = nxt.select(F.col("guardian_id").alias("label"), F.col("label").alias("_hop"))
+        nxt = nxt.join(hop, "label", "left").select(
+            "guardian_id", F.least("label", "_hop").alias("label"), "_old")
         nxt = stable(nxt)
         changed = nxt.filter(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count()
         labels = nxt.drop("_old")

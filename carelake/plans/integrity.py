@@ -77,26 +77,32 @@ def split_clean(df: DataFrame, key: str | None) -> tuple[DataFrame, DataFrame, D
 
     Keyed tables: exact repeats collapse to one row; a NULL key, or a key shared
     by rows that differ, quarantines every row carrying it. Unkeyed tables pass
-    through whole, repeats included."""
+    through whole, repeats included.
+
+    One grouped aggregate per key decides both: the smallest and largest whole
+    row of a key are equal exactly when all its rows are copies. ``min``/``max``
+    combine on the map side, so a key carried by a third of the table is
+    reduced before the shuffle, and the clean row is the aggregate itself."""
     if key is None:
         counts = df.agg(F.count(F.lit(1)).alias("rows_read")).select(
             "rows_read", F.col("rows_read").alias("rows_written"), F.lit(0).cast("bigint").alias("rows_quarantined"))
         return df, df.limit(0).withColumn("reason", F.lit(None).cast("string")), counts
     cols = df.columns
-    versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = versions.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_versions"))
-    v = versions.join(per_key, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
-    reason = F.when(F.col(key).isNull(), "null_key").when(F.col("_versions") > 1, "key_conflict")
-    v = v.withColumn("reason", reason)
-    clean = v.filter(F.col("reason").isNull()).select(*cols)
-    quarantined = v.filter(F.col("reason").isNotNull())
-    quarantined_rows = quarantined.select(*cols, "reason", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_c"))
-    counts = v.agg(
-        F.sum("_copies").alias("rows_read"),
+    row = F.struct(*[F.col(c) for c in cols])
+    per_key = df.groupBy(F.col(key).alias("_k")).agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_rows"))
+    reason = (F.when(F.col("_k").isNull(), "null_key")
+              .when(~F.col("_lo").eqNullSafe(F.col("_hi")), "key_conflict"))
+    per_key = per_key.withColumn("reason", reason)
+    clean = per_key.filter(F.col("reason").isNull()).select("_lo.*")
+    bad = per_key.filter(F.col("reason").isNotNull()).select("_k", "reason")
+    quarantined = df.join(bad, F.col(key).eqNullSafe(F.col("_k")), "inner").drop("_k")
+    counts = per_key.agg(
+        F.sum("_rows").alias("rows_read"),
         F.count_if(F.col("reason").isNull()).alias("rows_written"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("_copies"))), F.lit(0)).alias("rows_quarantined"),
+        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("_rows"))), F.lit(0)).alias("rows_quarantined"),
     )
-    return clean, quarantined_rows.drop("_c"), counts
+    return clean, quarantined, counts
 
 
 def snapshot_ingest(spark: SparkSession, source: str, target: str, sid: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelake.functions import codes, dates, numbers, text
 from carelake.functions.dates import AsOf
 from carelake.operators import facts
-from carelake.operators.relational import flag_join, keys_of, latest_by, one_row
+from carelake.operators.relational import attach, flag_join, keys_of, latest_by, one_row
 from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
@@ -277,7 +277,7 @@ def chats_by_derivation(t: Tables) -> DataFrame:
     c = facts.classified(t.chat_sessions.select("classification_id"), t.classification)
     c = c.groupBy("class_name").agg(_count("value"))
     total = t.chat_sessions.agg(_count("_all"))
-    out = c.crossJoin(total)
+    out = attach(c, total)
     return out.select(codes.lookup(codes.DERIVATION, "class_name", F.col("class_name")).alias("type"),
                       "value", numbers.pct(F.col("value"), F.col("_all")).alias("percent"))
 

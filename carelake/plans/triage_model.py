@@ -13,7 +13,7 @@ predictions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import text
@@ -54,15 +54,16 @@ def fit(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     lt = tokens.join(labels, "session_id")
     per = lt.groupBy("label", "token").agg(F.sum("n").alias("n"))
     vocab = per.select("token").distinct()
-    v = vocab.agg(F.count(F.lit(1)).alias("v"))
+    v = vocab.count()
     totals = per.groupBy("label").agg(F.sum("n").alias("total"))
-    grid = vocab.crossJoin(labels.select("label").distinct())   # vocabulary x 3 classes
-    model = (grid.join(per, ["label", "token"], "left").join(totals, "label").crossJoin(v)
+    grid = vocab.select("token", F.explode(F.array(*[F.lit(c) for c in LABELS])).alias("label"))
+    model = (grid.join(per, ["label", "token"], "left").join(totals, "label")
              .select("token", "label", F.log((F.coalesce("n", F.lit(0)) + SMOOTHING)
-                                             / (F.col("total") + SMOOTHING * F.col("v"))).alias("logp")))
+                                             / (F.col("total") + SMOOTHING * F.lit(v))).alias("logp")))
     counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("k"))
-    all_ = labels.agg(F.count(F.lit(1)).alias("all"))
-    priors = counts.crossJoin(all_).select("label", F.log(F.col("k") / F.col("all")).alias("prior"))
+    w = Window.partitionBy(F.lit(1))
+    # One row per class: a three-row window.
+    priors = counts.select("label", F.log(F.col("k") / F.sum("k").over(w)).alias("prior"))
     return model, priors
 
 
@@ -70,8 +71,8 @@ def predict(tokens: DataFrame, model: DataFrame, priors: DataFrame, sessions: Da
     """Most probable class per session (sessions without known tokens get the prior's choice)."""
     scored = tokens.join(model, "token").groupBy("session_id", "label").agg(
         F.sum(F.col("n") * F.col("logp")).alias("ll"))
-    base = sessions.select("session_id").crossJoin(priors)   # sessions x 3 classes
-    s = base.join(scored, ["session_id", "label"], "left").withColumn(
+    base = sessions.select("session_id", F.explode(F.array(*[F.lit(c) for c in LABELS])).alias("label"))
+    s = base.join(priors, "label").join(scored, ["session_id", "label"], "left").withColumn(
         "score", F.col("prior") + F.coalesce("ll", F.lit(0.0)))
     return s.groupBy("session_id").agg(F.max_by("label", F.struct("score", "label")).alias("predicted"))
 
