@@ -418,8 +418,11 @@ def patch_patients(t: Tables, patches: DataFrame) -> ChangeResult:
     """Partial updates to children: name, birth date, weight, blood type (an unknown type
     clears it), lists, insurer (0 is kept as given), policy, document and school (empty to NULL).
     An unknown child is not_found; an unparsable birth date is invalid."""
+    types = {"weight_kg": "decimal(5,2)", "conditions": "array<string>", "allergies": "array<string>",
+             "insurance_id": "int"}
+
     def opt(c: str) -> Column:
-        return F.col(c) if c in patches.columns else F.lit(None)
+        return F.col(c) if c in patches.columns else F.lit(None).cast(types.get(c, "string"))
 
     p = patches.select("seq", "dependent_id", *[opt(c).alias(c) for c in PATCH_PATIENT_FIELDS])
     known = t.dependents.select(F.col("id").alias("dependent_id"), F.lit(True).alias("_known"))
