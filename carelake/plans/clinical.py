@@ -17,6 +17,7 @@ from carelake.functions import codes, dates, text
 from carelake.functions.dates import AsOf
 from carelake.operators import facts
 from carelake.operators.ranking import number_within
+from carelake.operators.relational import spread
 from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
@@ -39,6 +40,7 @@ def session_message_facts(messages: DataFrame) -> DataFrame:
     informative, else the first family message. guidance: the last message of
     any other role. Order is time, then message id. Redelivered copies of a
     message are identical, so they cannot change a first or last pick."""
+    messages = spread(messages.select("id", "session_id", "sender_role", "content", "created_at"))
     fam = facts.is_family_role("sender_role")
     content = F.coalesce(F.col("content"), F.lit(""))
     reason_order = F.when(fam, F.struct(~informative(F.col("content")), F.col("created_at"), F.col("id")))
@@ -121,18 +123,26 @@ def clinical_header(t: Tables, as_of: AsOf = AS_OF) -> DataFrame:
 
 
 def clinical_timeline(t: Tables) -> DataFrame:
-    """Per (child, session), numbered by opening time: conduct, flags, review, reason and guidance."""
+    """Per (child, session), numbered by opening time: conduct, flags, review, reason and guidance.
+
+    Sessions are numbered on a narrow (child, session, opening time) frame first;
+    every other per-session fact is then joined by session id, so all the joins
+    share one partitioning by session."""
     s = t.chat_sessions.join(t.dependents.select(F.col("id").alias("dependent_id")), "dependent_id", "left_semi")
+    numbered = number_within(s.select("dependent_id", F.col("id").alias("session_id"), "opened_at"), "dependent_id",
+                             [F.col("opened_at").asc_nulls_first(), F.col("session_id").asc()])
     s = facts.with_class_name(s, t.classification)
     reviewers = t.users.select(F.col("id").alias("reviewed_by"), F.col("full_name").alias("reviewer"))
     s = s.join(reviewers, "reviewed_by", "left")
     msg = session_message_facts(t.messages).withColumnRenamed("session_id", "id")
     flags = consult_flags(t).select(F.col("session_id").alias("id"), F.col("labels").alias("_flags"))
     s = s.join(msg, "id", "left").join(flags, "id", "left")
+    s = s.join(numbered.select(F.col("session_id").alias("id"), "number"), "id")
     summary = text.empty_to_null("summary")
-    s = s.select(
+    return s.select(
         "dependent_id",
         F.col("id").alias("session_id"),
+        "number",
         "opened_at",
         codes.lookup(codes.CONDUCT, "class_name", "Sin clasificar").alias("conduct"),
         F.coalesce("_flags", F.lit("")).alias("flags"),
@@ -147,9 +157,6 @@ def clinical_timeline(t: Tables) -> DataFrame:
         F.when(summary.isNull(), text.empty_to_null(text.trim_to(F.coalesce("guidance", F.lit("")), GUIDANCE_CHARS)))
         .alias("guidance"),
     )
-    s = number_within(s, "dependent_id", [F.col("opened_at").asc_nulls_first(), F.col("session_id").asc()])
-    return s.select("dependent_id", "session_id", "number", "opened_at", "conduct", "flags", "reviewed",
-                    "doctor_note", "reviewer", "reviewed_at", "tech_failure", "summary", "reason", "guidance")
 
 
 def clinical_history_export(t: Tables, as_of: AsOf = AS_OF) -> DataFrame:

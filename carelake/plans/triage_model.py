@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import text
 from carelake.operators import facts
+from carelake.operators.relational import spread
 from carelake.sources.tables import Tables
 
 LABELS = ["general", "urgente", "emergencia"]
@@ -38,7 +39,7 @@ def labelled_sessions(t: Tables) -> DataFrame:
 
 def session_tokens(t: Tables) -> DataFrame:
     """(session_id, token, n): counts of words, word pairs and flag codes of family messages."""
-    m = t.messages.dropDuplicates(["id"]).filter(facts.is_family_role("sender_role"))
+    m = spread(t.messages.dropDuplicates(["id"]).filter(facts.is_family_role("sender_role")))
     w = m.select("id", "session_id", text.words("content").alias("w"))
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - 1, F.lit(1))),
                         lambda i: F.concat_ws(" ", F.element_at("w", i), F.element_at("w", i + 1)))
