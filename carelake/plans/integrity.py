@@ -54,12 +54,13 @@ def check_constraints(t: Tables) -> DataFrame:
     for table in KEYED:
         key = schemas.KEYS[table]
         df = t.get(table)
-        dup = (df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("value"))
-               .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1))
-        out.append(_violations(table, key, "duplicate_key", dup))
-        nul = (df.filter(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("rows"))
-               .filter(F.col("rows") > 0).withColumn("value", F.lit(None).cast("string")))
-        out.append(_violations(table, key, "null_key", nul))
+        # One grouped count per table finds both: the NULL key is its own group.
+        per_key = df.groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        bad = per_key.filter(F.col("value").isNull() | (F.col("rows") > 1))
+        kind = F.when(F.col("value").isNull(), "null_key").otherwise("duplicate_key")
+        out.append(bad.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
+                              kind.alias("violation"), F.col("value").cast("string").alias("value"),
+                              F.col("rows").cast("bigint").alias("rows")))
     for table, column, ref_table, ref_col in REFERENCES:
         child = t.get(table).filter(F.col(column).isNotNull())
         skip = NO_REFERENCE.get((table, column))
