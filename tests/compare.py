@@ -22,6 +22,8 @@ def duck(root: str, sql: str) -> list[tuple]:
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
