@@ -22,8 +22,9 @@ def inactive_session_sweep(t: Tables, as_of: AsOf = AS_OF, idle_minutes: int = I
     ts = dates.as_of_ts(as_of)
     open_sessions = t.chat_sessions.filter(F.col("status") == "active").select(
         F.col("id").alias("session_id"), "opened_at")
+    # Reduce the messages to one time per session before meeting the open sessions: the
+    # partial maximum collapses a session with a huge share of the messages on the map side.
     last = (t.messages.filter(F.col("created_at") <= ts)
-            .join(open_sessions.select("session_id"), "session_id", "left_semi")
             .groupBy("session_id").agg(F.max("created_at").alias("_last")))
     s = open_sessions.join(last, "session_id", "left")
     s = s.withColumn("last_activity", F.coalesce("_last", "opened_at"))
