@@ -124,7 +124,12 @@ def ingest_guardians(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF, batch_
         "users": t.users.unionByName(new_users.select(*schemas.USERS.fieldNames())),
         "guardians": t.guardians.unionByName(new_guardians.select(*schemas.GUARDIANS.fieldNames())),
     }
-    return ChangeResult(tables, rejects_of(outcomes, detail=F.lit("name, phone and email are required")), outcomes)
+    result = ChangeResult(tables, rejects_of(outcomes, detail=F.lit("name, phone and email are required")), outcomes)
+    if "plan" not in requests.columns:
+        return result
+    plans = norm.filter(F.col("outcome") == "accepted").join(requests.select("seq", "plan"), "seq").select(
+        "seq", "user_id", "plan")
+    return with_plan_changes(t, result, plans, as_of, batch_id)
 
 
 PATCH_GUARDIAN_FIELDS = ["name", "phone", "email", "relationship", "gender", "status", "country", "city",
@@ -619,3 +624,34 @@ def publish_change(t: Tables, result: ChangeResult, target: str, sid: str) -> di
     unchanged = {n: table_path(t.root, n) for n in schemas.CORE_TABLES if n not in result.tables}
     result.rejects.write.mode("overwrite").parquet(f"{target.rstrip('/')}/rejects/{sid}")
     return snapshot.write_snapshot(t.spark, target, sid, result.tables, unchanged)
+
+
+def deactivate(t: Tables, table: str, ids: DataFrame) -> ChangeResult:
+    """Soft-delete centres or insurers: ``active = false`` for the given ids; unknown ids are not_found.
+
+    ``ids``: seq, id. Rows are kept so history that points at them stays readable."""
+    if table not in ("hospitals", "insurance_companies"):
+        raise ValueError("only hospitals and insurance_companies are deactivated this way")
+    df = t.get(table)
+    known = df.select(F.col("id").cast("string").alias("_id"), F.lit(True).alias("_known"))
+    req = ids.select("seq", F.col("id").cast("string").alias("_id")).join(known, "_id", "left")
+    req = req.withColumn("outcome", F.when(F.col("_known").isNull(), "not_found").otherwise("accepted"))
+    gone = req.filter(F.col("outcome") == "accepted").select(F.col("_id").alias("_gone")).distinct()
+    j = df.join(gone, df.id.cast("string") == F.col("_gone"), "left")
+    new = j.select(*[F.when(F.col("_gone").isNotNull(), F.lit(False)).otherwise(F.col(c)).alias(c) if c == "active"
+                     else F.col(c) for c in df.columns])
+    outcomes = req.select(F.col("seq").cast("bigint"), F.col("_id").alias("id"), "outcome")
+    return ChangeResult({table: new}, rejects_of(outcomes), outcomes)
+
+
+def with_plan_changes(t: Tables, result: ChangeResult, plans: DataFrame, as_of: AsOf = AS_OF,
+                      batch_id: str = "batch") -> ChangeResult:
+    """Apply the plan requested alongside guardian creations or patches (``plans``: seq,
+    user_id, plan; NULL plans are skipped) on top of ``result``'s tables."""
+    requested = plans.filter(F.col("plan").isNotNull())
+    base = t.replace(**result.tables)
+    plan_result = apply_plan_changes(base, requested, as_of, batch_id)
+    tables = dict(result.tables)
+    tables.update(plan_result.tables)
+    return ChangeResult(tables, result.rejects.unionByName(plan_result.rejects), result.outcomes,
+                        {**result.extra, "plan_outcomes": plan_result.outcomes})

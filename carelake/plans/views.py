@@ -387,6 +387,29 @@ def portal_payments(t: Tables, guardian_ids: DataFrame) -> DataFrame:
     return _ledger(t).join(users, "user_id", "left_semi").drop("user_id")
 
 
+SCOPABLE = ("guardian_profiles", "guardian_children", "patient_profiles", "chat_summaries", "payment_ledger")
+
+
+def scope_to_guardians(t: Tables, view: str, guardian_ids: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
+    """Restrict a guardian-keyed view to the given guardians (a family's own rows).
+
+    ``guardian_ids`` holds a ``guardian_id`` column; the restriction is a semi-join,
+    so the ids may be as many as the guardians. Payments are matched through the
+    guardian's user; the consultation list is reduced to the portal's fields."""
+    ids = guardian_ids.select("guardian_id").distinct()
+    if view == "guardian_profiles":
+        return guardian_profiles(t, as_of).join(ids.withColumnRenamed("guardian_id", "id"), "id", "left_semi")
+    if view == "guardian_children":
+        return guardian_children(t).join(ids, "guardian_id", "left_semi")
+    if view == "patient_profiles":
+        return patient_profiles(t, as_of).join(ids, "guardian_id", "left_semi")
+    if view == "chat_summaries":
+        return portal_chats(t, ids)
+    if view == "payment_ledger":
+        return portal_payments(t, ids)
+    raise ValueError(f"unknown view {view!r}; expected one of {SCOPABLE}")
+
+
 def portal_onboarding(t: Tables, only_missing: bool = True) -> DataFrame:
     """Guardians of non-deleted users, optionally only those still without a portal password."""
     from carelake.operators.ranking import with_position

@@ -113,3 +113,28 @@ def test_merge_by_key_is_idempotent(spark):
     rows = sorted((r["id"], r["status"]) for r in once.collect())
     assert rows == [("s1", "closed"), ("s2", "closed"), ("s3", "active")]
     assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_deactivate_keeps_rows(spark):
+    t = tables(spark, insurance_companies=[{"id": 1, "name": "A", "active": True}, {"id": 2, "name": "B", "active": True}])
+    r = changes.deactivate(t, "insurance_companies", spark.createDataFrame([(1, 2), (2, 9)], "seq long, id int"))
+    assert {x["seq"]: x["outcome"] for x in r.outcomes.collect()} == {1: "accepted", 2: "not_found"}
+    assert sorted((x["id"], x["active"]) for x in r.tables["insurance_companies"].collect()) == [(1, True), (2, False)]
+
+
+def test_new_guardian_with_a_plan_gets_a_premium_payment(spark):
+    from decimal import Decimal
+    plans = [{"id": "pl1", "name": "Premium", "max_dependents": 3, "price_monthly_usd": Decimal("8.99"),
+              "price_annual_usd": Decimal("89.00"), "active": True}]
+    t = tables(spark, subscription_plans=plans)
+    req = spark.createDataFrame([(1, "Ana", "1", "a@b.c", "premium_monthly"), (2, "Bea", "2", "b@b.c", None)],
+                                "seq long, name string, phone string, email string, plan string")
+    for c in ("relationship", "id_number", "status"):
+        req = req.withColumn(c, F.lit(None).cast("string"))
+    req = req.withColumn("insurance_id", F.lit(None).cast("int"))
+    r = changes.ingest_guardians(t, req, AS_OF, "b2")
+    pays = r.tables["payments"].collect()
+    assert len(pays) == 1 and pays[0]["amount_usd"] == Decimal("8.99") and pays[0]["billing_cycle"] == "monthly"
+    users = {x["email"]: x for x in r.tables["users"].collect()}
+    assert users["a@b.c"]["subscription_expires_at"] == dt.datetime(2026, 1, 1)
+    assert users["b@b.c"]["subscription_expires_at"] is None

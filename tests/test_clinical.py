@@ -74,3 +74,20 @@ def test_timeline_numbers_sessions_per_child(spark):
     assert {k: v["number"] for k, v in tl.items()} == {"s9": 1, "s3": 2, "s2": 3, "s1": 4, "s0": 5}
     assert tl["s9"]["summary"] == "resumen" and tl["s9"]["reason"] is None and tl["s9"]["reviewed"] is False
     assert tl["s0"]["conduct"] == "Sin clasificar" and tl["s0"]["flags"] == ""
+
+
+def test_scope_to_guardians_keeps_only_their_rows(spark):
+    from carelake.plans import views
+    t = tables(
+        spark,
+        users=[{"id": "u1", "role": "guardian"}, {"id": "u2", "role": "guardian"}],
+        guardians=[{"id": "g1", "user_id": "u1"}, {"id": "g2", "user_id": "u2"}],
+        dependents=[{"id": "d1", "full_name": "a"}, {"id": "d2", "full_name": "b"}],
+        guardian_dependent=[{"guardian_id": "g1", "dependent_id": "d1", "is_primary": True},
+                            {"guardian_id": "g2", "dependent_id": "d2", "is_primary": True}],
+        payments=[{"id": "p1", "user_id": "u1", "status": "confirmed"}, {"id": "p2", "user_id": "u2", "status": "failed"}],
+    )
+    ids = spark.createDataFrame([("g1",)], "guardian_id string")
+    assert [r["id"] for r in views.scope_to_guardians(t, "patient_profiles", ids).collect()] == ["d1"]
+    assert [r["payment_id"] for r in views.scope_to_guardians(t, "payment_ledger", ids).collect()] == ["p1"]
+    assert [r["id"] for r in views.scope_to_guardians(t, "guardian_profiles", ids).collect()] == ["g1"]
