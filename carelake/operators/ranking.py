@@ -13,7 +13,6 @@ Pages are top-k problems: ``orderBy().limit(k)`` is planned as
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -75,10 +74,6 @@ def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_li
     return attach(rows, totals)
 
 
-def total_pages(total: int, limit: int) -> int:
-    return math.ceil(total / limit) if total else 0
-
-
 def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name: str = "number") -> DataFrame:
     """Add the 1-based ordinal of each row within its ``key`` group, in ``order``.
 

@@ -36,15 +36,6 @@ def latest_by(df: DataFrame, key: str, values: Sequence[str], order: Sequence[Co
     return out.select(key, *[F.col(f"_pick.{v}").alias(prefix + v) for v in values])
 
 
-def earliest_by(df: DataFrame, key: str, values: Sequence[str], order: Sequence[Column | str],
-                prefix: str = "") -> DataFrame:
-    """Per ``key``, the ``values`` of the row that is smallest in ``order``."""
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    picked = F.min_by(F.struct(*[F.col(v) for v in values]), ordering).alias("_pick")
-    out = df.groupBy(key).agg(picked)
-    return out.select(key, *[F.col(f"_pick.{v}").alias(prefix + v) for v in values])
-
-
 def count_per(df: DataFrame, key: str, name: str) -> DataFrame:
     """Row count per non-NULL ``key``, to be left-joined (pre-aggregated before the join)."""
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))

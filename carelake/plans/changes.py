@@ -35,7 +35,6 @@ from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
 
-REJECT_SCHEMA = "seq bigint, reason string, detail string"
 DASHBOARD_HASH = "!dashboard-created"
 
 
@@ -67,10 +66,6 @@ def fold_last(df: DataFrame, key: str, fields: list[str], seq: str = "seq") -> D
     return df.groupBy(key).agg(*aggs)
 
 
-def _pick(new: str, old: str) -> Column:
-    return F.coalesce(F.col(new), F.col(old))
-
-
 # Guardians
 
 def ingest_guardians(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF, batch_id: str = "batch") -> ChangeResult:
