@@ -71,3 +71,45 @@ def test_approx_counts_are_exact_when_small(spark):
     r = approx.confirmed_payers_approx(t).first()
     exact = t.payments.filter(F.col("status") == "confirmed").select("user_id").distinct().count()
     assert r["payers"] == exact and r["users"] == t.users.count()
+
+
+def _split_copy(src_file, dst_dir, parts):
+    """Copy a table into a folder as consecutive part files, in file order."""
+    import os
+
+    import pyarrow.parquet as pq
+    table = pq.read_table(src_file)
+    n = table.num_rows
+    bounds = [round(n * i / parts) for i in range(parts + 1)]
+    os.makedirs(dst_dir, exist_ok=True)
+    return [(os.path.join(dst_dir, f"part-{i:03d}.parquet"), table.slice(bounds[i], bounds[i + 1] - bounds[i]))
+            for i in range(parts)]
+
+
+def test_streams_resume_without_losing_or_double_counting(spark):
+    import pyarrow.parquet as pq
+
+    src = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="resume-")
+    root = f"{work}/src"
+    runs = _split_copy(f"{src}/ai_model_runs.parquet", f"{root}/ai_model_runs.parquet", 3)
+    msgs = _split_copy(f"{src}/messages.parquet", f"{root}/messages.parquet", 3)
+    # First delivery: the first two files; the stream stops; the last file (redeliveries and
+    # late rows sit at the end of the table) arrives while it is down.
+    for path, part in runs[:2] + msgs[:2]:
+        pq.write_table(part, path)
+    streams.usage_by_day_stream(spark, root, f"{work}/u", f"{work}/uc").collect()
+    streams.session_answer_stream(spark, root, f"{work}/s", f"{work}/sc").collect()
+    streams.message_stream_ingest(spark, root, f"{work}/m", f"{work}/mc").collect()
+    for path, part in runs[2:] + msgs[2:]:
+        pq.write_table(part, path)
+    daily = streams.usage_by_day_stream(spark, root, f"{work}/u", f"{work}/uc")
+    answers = streams.session_answer_stream(spark, root, f"{work}/s", f"{work}/sc")
+    landed = streams.message_stream_ingest(spark, root, f"{work}/m", f"{work}/mc")
+    t = load_tables(spark, src)
+    assert_same_rows(daily.collect(), usage.usage_by_day(t).collect())
+    assert landed.count() == t.messages.select("id").distinct().count()
+    expected = streams.session_answer_updates(t.messages).select(
+        "session_id", F.col("messages").cast("bigint"), F.col("family_messages").cast("bigint"), "answered",
+        "first_at", "last_at")
+    assert_same_rows(answers.collect(), expected.collect())
