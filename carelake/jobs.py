@@ -211,7 +211,7 @@ def staff_directory(spark: SparkSession, path: str, role: str | None = None,
     return staff.staff_directory(load_tables(spark, path), role, dashboard_only)
 
 
-def staff_search(spark: SparkSession, path: str, q: str = "admin") -> DataFrame:
+def staff_search(spark: SparkSession, path: str, q: str = "perez") -> DataFrame:
     return search.staff_search(load_tables(spark, path), q)
 
 

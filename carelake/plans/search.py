@@ -61,7 +61,7 @@ def guardian_directory_page(t: Tables, q: str = "perez", page: int = 1, page_lim
     return rows.select("guardian_id", "name", "position", "total", "total_pages")
 
 
-def staff_search(t: Tables, q: str = "admin") -> DataFrame:
+def staff_search(t: Tables, q: str = "perez") -> DataFrame:
     """Non-deleted internal users whose email or name contains ``q``, newest first."""
     from carelake.plans.staff import staff_directory
 
