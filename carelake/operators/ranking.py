@@ -41,9 +41,10 @@ def stable(df: DataFrame) -> DataFrame:
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add the 1-based ordinal of every row in ``order``, which must be a total order."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count the range exchange uses the session's shuffle partitions and
+    # adaptive execution may merge neighbouring ranges, which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = (ranged.sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
     ranged = stable(ranged)
@@ -81,7 +82,9 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name:
     fails when one key holds a large share of the rows. Here the rows get a
     global position in (key, order) from ``with_position``, which splits a hot
     key across range partitions, and the group's first position (a partial
-    aggregate) is subtracted."""
+    aggregate) is subtracted. Joining that per-group first position back is keyed by the
+    group, so a hot group meets a single row on the other side; adaptive execution splits
+    such a skewed join partition."""
     ranked = with_position(df, [F.col(key).asc_nulls_first(), *order], "_pos")
     first = ranked.groupBy(key).agg(F.min("_pos").alias("_first"))
     out = ranked.join(first, key)

@@ -250,8 +250,9 @@ def transcripts_of(items: DataFrame) -> DataFrame:
 def chat_transcripts(t: Tables) -> DataFrame:
     """Per session with messages: the time-ordered transcript with roles, types and alerts."""
     sessions = t.chat_sessions.select(F.col("id").alias("session_id"))
-    items = message_items(t).join(sessions, "session_id", "left_semi")
-    return transcripts_of(items)
+    # Nest first, then keep known sessions: the semi-join sees one row per session, so a
+    # session holding a large share of the messages does not skew it.
+    return transcripts_of(message_items(t)).join(sessions, "session_id", "left_semi")
 
 
 DERIVATION_FILTER = {"home": "general", "appointment": "urgente", "emergency": "emergencia"}
