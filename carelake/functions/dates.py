@@ -1,6 +1,6 @@
 """Date and time expressions over naive (``TIMESTAMP_NTZ``) timestamps.
 
-Every job takes its reference time as an explicit ``as_of`` argument; nothing
+Every job takes its as-of time as an explicit ``as_of`` argument; nothing
 reads the wall clock, so reruns give the same answer.
 """
 
@@ -15,7 +15,7 @@ AsOf = str | dt.datetime | dt.date
 
 
 def as_of_ts(as_of: AsOf) -> Column:
-    """The reference time as a ``TIMESTAMP_NTZ`` literal."""
+    """The as-of time as a ``TIMESTAMP_NTZ`` literal."""
     if isinstance(as_of, dt.datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(as_of, dt.date):

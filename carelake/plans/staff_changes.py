@@ -1,6 +1,6 @@
 """Batch changes to staff users, their care-centre affiliations and the centre and specialty catalogues.
 
-Same contract as ``carelake.plans.changes``: validate every request first,
+Same shape as ``carelake.plans.changes``: validate every request first,
 return the new tables, the rejects and one outcome row per request.
 Uniqueness inside a batch goes to the first request by seq; uniqueness against
 the table is an anti-join on the normalised value.
