@@ -113,3 +113,31 @@ def test_streams_resume_without_losing_or_double_counting(spark):
         "session_id", F.col("messages").cast("bigint"), F.col("family_messages").cast("bigint"), "answered",
         "first_at", "last_at")
     assert_same_rows(answers.collect(), expected.collect())
+
+
+def test_jdbc_rows_are_typed_with_flags_as_booleans(spark):
+    from carelake.sources import jdbc
+    # Rows shaped like a relational extract: 0/1 integer flags, text timestamps, a missing column.
+    raw = spark.createDataFrame([("s1", "g1", 1, 0, "2025-01-02 03:04:05", 4), ("s2", "g2", None, 1, None, None)],
+                                "id string, guardian_id string, er_confirmed int, tech_failure int, "
+                                "opened_at string, feedback_score long")
+    typed = jdbc.typed(raw, schemas.CHAT_SESSIONS)
+    assert typed.schema == schemas.CHAT_SESSIONS
+    rows = {r["id"]: r for r in typed.collect()}
+    assert rows["s1"]["er_confirmed"] is True and rows["s1"]["tech_failure"] is False
+    assert rows["s2"]["er_confirmed"] is None and rows["s2"]["tech_failure"] is True
+    assert rows["s1"]["feedback_score"] == 4 and rows["s1"]["summary"] is None
+
+
+def test_clinical_histories_are_written_flat(spark):
+    from carelake.plans import clinical
+    t = load_tables(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="histories-")
+    paths = clinical.write_clinical_histories(t, f"{out}/h")
+    headers = spark.read.json(paths["headers"])
+    timeline = spark.read.json(paths["timeline"])
+    assert headers.count() == clinical.clinical_header(t).count()
+    assert timeline.count() == clinical.clinical_timeline(t).count()
+    total = headers.agg(F.sum("sessions")).first()[0]
+    per_child = timeline.join(headers.select("dependent_id"), "dependent_id", "left_semi").count()
+    assert total == per_child
