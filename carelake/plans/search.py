@@ -63,7 +63,7 @@ def guardian_directory_page(t: Tables, q: str = "perez", page: int = 1, page_lim
 
 
 def staff_search(t: Tables, q: str = "perez") -> DataFrame:
-    """Non-deleted internal users whose email or name contains ``q``, newest first."""
+    """Non-deleted internal users whose email or name contains ``q``, ignoring case and accents."""
     s = staff_directory(t)
     if q:
         s = s.filter(_any_contains(q, "email", "name"))

@@ -8,6 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Settings that only take effect when the Spark context starts.
+STARTUP_CONF = {
+    # Delete checkpoint files of ordinals and component rounds once their frames are unreachable.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 RECOMMENDED_CONF = {
     # Adaptive execution: runtime join strategy, partition coalescing and skewed-join splitting.
     # Several joins are keyed by guardian or session ids where one key can carry a large share.
@@ -28,7 +34,7 @@ def build_session(app_name: str = "carelake", master: str | None = None, **overr
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in overrides.items():
+    for k, v in {**STARTUP_CONF, **overrides}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     for k, v in RECOMMENDED_CONF.items():
