@@ -39,8 +39,10 @@ def stable(df: DataFrame) -> DataFrame:
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """Add the 1-based ordinal of every row in ``order``, which must be a total order."""
+                  partitions: int | None = None, keep_partition: bool = False) -> DataFrame:
+    """Add the 1-based ordinal of every row in ``order``, which must be a total order.
+
+    ``keep_partition`` keeps the range partition index as ``_part``."""
     # Without an explicit count the range exchange uses the session's shuffle partitions and
     # adaptive execution may merge neighbouring ranges, which keeps them in order.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
@@ -54,7 +56,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     # One row per partition: a proven size bound, so broadcasting it is safe.
     out = ranged.join(F.broadcast(offsets), "_part")
     out = out.withColumn(name, (F.col("_row") - F.col("_first") + F.col("_offset") + 1).cast("bigint"))
-    return out.drop("_part", "_row", "_first", "_n", "_offset")
+    out = out.drop("_row", "_first", "_n", "_offset")
+    return out if keep_partition else out.drop("_part")
 
 
 def clamp_page(page: int, page_limit: int) -> tuple[int, int]:
@@ -81,11 +84,14 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name:
     A window partitioned by ``key`` sorts a whole group in one task, which
     fails when one key holds a large share of the rows. Here the rows get a
     global position in (key, order) from ``with_position``, which splits a hot
-    key across range partitions, and the group's first position (a partial
-    aggregate) is subtracted. Joining that per-group first position back is keyed by the
-    group, so a hot group meets a single row on the other side; adaptive execution splits
-    such a skewed join partition."""
-    ranked = with_position(df, [F.col(key).asc_nulls_first(), *order], "_pos")
-    first = ranked.groupBy(key).agg(F.min("_pos").alias("_first"))
-    out = ranked.join(first, key)
-    return out.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_pos", "_first")
+    key across range partitions, and the group's first position is subtracted.
+
+    The first position is joined back on (key, range partition), not on the key
+    alone: a hot key spans many range partitions, so its rows are spread over as
+    many join keys and no task receives the whole group."""
+    ranked = with_position(df, [F.col(key).asc_nulls_first(), *order], "_pos", keep_partition=True)
+    per_part = ranked.groupBy(key, "_part").agg(F.min("_pos").alias("_part_first"))
+    per_key = per_part.groupBy(key).agg(F.min("_part_first").alias("_first"))
+    firsts = per_part.join(per_key, key, "left").select(key, "_part", "_first")
+    out = ranked.join(firsts, [key, "_part"]).withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+    return out.drop("_pos", "_first", "_part")
