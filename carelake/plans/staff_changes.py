@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carelake.functions import codes, dates, text
 from carelake.functions.dates import AsOf
 from carelake.operators.relational import attach
+from carelake.plans import changes
 from carelake.plans.changes import AS_OF, ChangeResult, fold_last, guard_admin_changes, new_id, rejects_of
 from carelake.sources import schemas
 from carelake.sources.tables import Tables
@@ -271,3 +272,27 @@ def upsert_specialties(t: Tables, rows: DataFrame) -> ChangeResult:
     kept = kept.select("id", F.coalesce("_new", "name").alias("name"))
     outcomes = r.select(F.col("seq").cast("bigint"), "op", "id", "outcome")
     return ChangeResult({"specialties": kept.unionByName(new_rows)}, rejects_of(outcomes), outcomes)
+
+
+def upsert_catalog(t: Tables, kind: str, rows: DataFrame) -> ChangeResult:
+    """Catalogue changes by kind: 'insurers' (add, rename, (de)activate) or 'specialties'
+    (add, rename, delete)."""
+    if kind == "insurers":
+        return changes.upsert_insurers(t, rows)
+    if kind == "specialties":
+        return upsert_specialties(t, rows)
+    raise ValueError("kind must be 'insurers' or 'specialties'")
+
+
+def soft_delete(t: Tables, kind: str, ids: DataFrame, as_of: AsOf = AS_OF) -> ChangeResult:
+    """Soft deletes by kind: 'guardian' (ids: seq, guardian_id), 'staff' (seq, user_id, actor_id,
+    under the last-administrator guard), 'center' or 'insurer' (seq, id; set inactive)."""
+    if kind == "guardian":
+        return changes.soft_delete_guardians(t, ids, as_of)
+    if kind == "staff":
+        return changes.soft_delete_staff(t, ids, as_of)
+    if kind == "center":
+        return changes.deactivate(t, "hospitals", ids)
+    if kind == "insurer":
+        return changes.deactivate(t, "insurance_companies", ids)
+    raise ValueError("kind must be 'guardian', 'staff', 'center' or 'insurer'")

@@ -188,9 +188,16 @@ def last_messages(messages: DataFrame) -> DataFrame:
     return latest_by(messages, "session_id", ["content", "created_at"], ["created_at", "id"], prefix="last_")
 
 
-def chat_summaries(t: Tables) -> DataFrame:
-    """One consultation-list row per session with family, patient, insurer, triage and last message."""
+def chat_summaries(t: Tables, derivation: str | None = None, insurance_id: int | None = None,
+                   date_from: str | None = None, date_to: str | None = None,
+                   guardian_id: str | None = None) -> DataFrame:
+    """One consultation-list row per session with family, patient, insurer, triage and last message.
+
+    The optional filters are those of the consultation list (see ``chat_candidates``), ANDed."""
     s = _session_people(t)
+    if any(v is not None for v in (derivation, insurance_id, date_from, date_to, guardian_id)):
+        ids = chat_candidates(t, derivation, insurance_id, date_from, date_to, guardian_id).select("id")
+        s = s.join(ids, "id", "left_semi")
     ins = t.insurance_companies.select(F.col("id").alias("_ins_id"), F.col("name").alias("insurance"))
     s = s.withColumn("_ins_id", F.coalesce("g_ins", "d_ins")).join(ins, "_ins_id", "left")
     s = facts.with_class_name(s, t.classification)

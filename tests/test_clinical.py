@@ -91,3 +91,24 @@ def test_scope_to_guardians_keeps_only_their_rows(spark):
     assert [r["id"] for r in views.scope_to_guardians(t, "patient_profiles", ids).collect()] == ["d1"]
     assert [r["payment_id"] for r in views.scope_to_guardians(t, "payment_ledger", ids).collect()] == ["p1"]
     assert [r["id"] for r in views.scope_to_guardians(t, "guardian_profiles", ids).collect()] == ["g1"]
+
+
+def test_chat_summaries_filters(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from carelake.plans import views
+    from carelake.sources.tables import load_tables
+    from tests.conftest import data_dir
+
+    t = load_tables(spark, data_dir("sf0.01"))
+    all_rows = views.chat_summaries(t)
+    home = views.chat_summaries(t, derivation="home", date_from="2025-01-01", date_to="2025-09-30")
+    general = t.classification.filter(F.col("name") == "general").select(F.col("id").alias("classification_id"))
+    in_range = (t.chat_sessions.join(general, "classification_id", "left_semi")
+                .filter((F.col("opened_at") >= "2025-01-01") & (F.col("opened_at") < "2025-10-01")).select("id"))
+    expected = all_rows.join(in_range, "id", "left_semi")
+    assert home.count() == expected.count() > 0
+    assert home.exceptAll(expected).count() == 0
+    with pytest.raises(ValueError):
+        views.chat_summaries(t, derivation="nowhere")

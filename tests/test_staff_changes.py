@@ -68,3 +68,14 @@ def test_upsert_specialties(spark):
     assert got == {1: "conflict", 2: "accepted", 3: "conflict", 4: "accepted", 5: "accepted"}
     assert sorted((x["id"], x["name"]) for x in r.tables["specialties"].collect()) == [(1, "Pediatría general"),
                                                                                       (3, "Cardiología")]
+
+
+def test_soft_delete_by_kind(spark):
+    t = base(spark)
+    ids = spark.createDataFrame([(1, "h1"), (2, "nope")], "seq long, id string")
+    r = staff_changes.soft_delete(t, "center", ids)
+    assert {x["seq"]: x["outcome"] for x in r.outcomes.collect()} == {1: "accepted", 2: "not_found"}
+    assert {x["id"]: x["active"] for x in r.tables["hospitals"].collect()} == {"h1": False, "h2": True}
+    staff_req = spark.createDataFrame([(1, "a1", "d1")], "seq long, user_id string, actor_id string")
+    # a1 is the only pooled super administrator, so it stays.
+    assert staff_changes.soft_delete(t, "staff", staff_req).outcomes.first()["outcome"] == "conflict"
