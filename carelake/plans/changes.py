@@ -132,12 +132,13 @@ PATCH_GUARDIAN_FIELDS = ["name", "phone", "email", "relationship", "gender", "st
                          "province", "address", "id_number", "policy_number", "insurance_id"]
 
 
-def patch_guardians(t: Tables, patches: DataFrame, as_of: AsOf = AS_OF) -> ChangeResult:
+def patch_guardians(t: Tables, patches: DataFrame, as_of: AsOf = AS_OF, batch_id: str = "batch") -> ChangeResult:
     """Partial updates to guardians and their users; NULL fields are left unchanged.
 
     Blank country, address and id_number clear them; blank city and province
     become ''; an empty policy and insurer 0 clear them. An unknown
-    relationship, gender or status makes the patch invalid."""
+    relationship, gender or status makes the patch invalid. An optional ``plan`` column
+    moves the guardian's user between plans as ``apply_plan_changes`` does."""
     ts = dates.as_of_ts(as_of)
     p = patches.select("seq", "guardian_id", *[F.col(c) if c in patches.columns else F.lit(None).alias(c)
                                                for c in PATCH_GUARDIAN_FIELDS])
@@ -215,7 +216,14 @@ def patch_guardians(t: Tables, patches: DataFrame, as_of: AsOf = AS_OF) -> Chang
     outcomes = p.select("seq", "guardian_id", "outcome").join(after, "guardian_id", "left").select(
         F.col("seq").cast("bigint"), "guardian_id", "outcome", "country", "city", "insurance_company_id", "email",
         "status", "is_active", "updated_at")
-    return ChangeResult({"guardians": new_g, "users": new_u}, rejects_of(outcomes), outcomes)
+    result = ChangeResult({"guardians": new_g, "users": new_u}, rejects_of(outcomes), outcomes)
+    if "plan" not in patches.columns:
+        return result
+    # A plan in an accepted patch moves the guardian's user between plans, after the patch.
+    users_of = t.guardians.select(F.col("id").alias("guardian_id"), "user_id")
+    plans = (patches.select("seq", "guardian_id", "plan").join(p.select("seq", "outcome"), "seq")
+             .filter(F.col("outcome") == "accepted").join(users_of, "guardian_id").select("seq", "user_id", "plan"))
+    return with_plan_changes(t, result, plans, as_of, batch_id)
 
 
 def soft_delete_guardians(t: Tables, ids: DataFrame, as_of: AsOf = AS_OF) -> ChangeResult:

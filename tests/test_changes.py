@@ -138,3 +138,18 @@ def test_new_guardian_with_a_plan_gets_a_premium_payment(spark):
     users = {x["email"]: x for x in r.tables["users"].collect()}
     assert users["a@b.c"]["subscription_expires_at"] == dt.datetime(2026, 1, 1)
     assert users["b@b.c"]["subscription_expires_at"] is None
+
+
+def test_patch_with_a_plan_moves_the_user(spark):
+    from decimal import Decimal
+    plans = [{"id": "pl1", "name": "Premium", "max_dependents": 3, "price_monthly_usd": Decimal("8.99"),
+              "price_annual_usd": Decimal("89.00"), "active": True}]
+    t = tables(spark, users=[{"id": "u1", "role": "guardian", "status": "active"}],
+               guardians=[{"id": "g1", "user_id": "u1", "relationship_type": "madre"}], subscription_plans=plans)
+    req = spark.createDataFrame([(1, "g1", "premium_annual", "suspended")],
+                                "seq long, guardian_id string, plan string, status string")
+    r = changes.patch_guardians(t, req, AS_OF)
+    assert r.outcomes.first()["outcome"] == "accepted"
+    user = r.tables["users"].first()
+    assert user["status"] == "suspended" and user["subscription_expires_at"] == dt.datetime(2026, 12, 1)
+    assert [p["amount_usd"] for p in r.tables["payments"].collect()] == [Decimal("89.00")]
