@@ -48,28 +48,37 @@ def _violations(table: str, column: str, kind: str, df: DataFrame) -> DataFrame:
                      F.col("rows").cast("bigint").alias("rows"))
 
 
+def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Duplicate and NULL values of ``key`` in ``df``: one grouped count finds both, since the
+    NULL key is its own group. Works on any frame, so change batches can be checked too."""
+    per_key = df.groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    bad = per_key.filter(F.col("value").isNull() | (F.col("rows") > 1))
+    kind = F.when(F.col("value").isNull(), "null_key").otherwise("duplicate_key")
+    return bad.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), kind.alias("violation"),
+                      F.col("value").cast("string").alias("value"), F.col("rows").cast("bigint").alias("rows"))
+
+
+def reference_violations(df: DataFrame, table: str, column: str, parents: DataFrame, parent_column: str,
+                         none_value: object | None = None) -> DataFrame:
+    """Values of ``column`` (NULL and ``none_value`` excepted) with no matching ``parent_column``.
+
+    The child values are counted per value first, so the anti-join sees one row per
+    distinct value however many rows carry it."""
+    child = df.filter(F.col(column).isNotNull())
+    if none_value is not None:
+        child = child.filter(F.col(column) != none_value)
+    keys = parents.select(F.col(parent_column).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    counted = child.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    broken = counted.join(keys, counted.value == keys._ref, "left_anti")
+    return _violations(table, column, "broken_reference", broken)
+
+
 def check_constraints(t: Tables) -> DataFrame:
     """One row per duplicate key, NULL key or broken reference across the domain tables."""
-    out: list[DataFrame] = []
-    for table in KEYED:
-        key = schemas.KEYS[table]
-        df = t.get(table)
-        # One grouped count per table finds both: the NULL key is its own group.
-        per_key = df.groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        bad = per_key.filter(F.col("value").isNull() | (F.col("rows") > 1))
-        kind = F.when(F.col("value").isNull(), "null_key").otherwise("duplicate_key")
-        out.append(bad.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-                              kind.alias("violation"), F.col("value").cast("string").alias("value"),
-                              F.col("rows").cast("bigint").alias("rows")))
+    out = [key_violations(t.get(table), table, schemas.KEYS[table]) for table in KEYED]
     for table, column, ref_table, ref_col in REFERENCES:
-        child = t.get(table).filter(F.col(column).isNotNull())
-        skip = NO_REFERENCE.get((table, column))
-        if skip is not None:
-            child = child.filter(F.col(column) != skip)
-        parents = t.get(ref_table).select(F.col(ref_col).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-        counted = child.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        broken = counted.join(parents, counted.value == parents._ref, "left_anti")
-        out.append(_violations(table, column, "broken_reference", broken))
+        out.append(reference_violations(t.get(table), table, column, t.get(ref_table), ref_col,
+                                        NO_REFERENCE.get((table, column))))
     return reduce(DataFrame.unionByName, out)
 
 

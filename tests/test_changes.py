@@ -153,3 +153,14 @@ def test_patch_with_a_plan_moves_the_user(spark):
     user = r.tables["users"].first()
     assert user["status"] == "suspended" and user["subscription_expires_at"] == dt.datetime(2026, 12, 1)
     assert [p["amount_usd"] for p in r.tables["payments"].collect()] == [Decimal("89.00")]
+
+
+def test_constraint_checks_on_a_batch(spark):
+    from carelake.plans import integrity
+    batch = frame(spark, "guardians", [{"id": "g1", "user_id": "u1"}, {"id": "g1", "user_id": "u9"},
+                                       {"id": None, "user_id": "u1"}, {"id": "g2", "user_id": None}])
+    users = frame(spark, "users", [{"id": "u1"}])
+    keys = {(r["violation"], r["value"], r["rows"]) for r in integrity.key_violations(batch, "guardians", "id").collect()}
+    assert keys == {("duplicate_key", "g1", 2), ("null_key", None, 1)}
+    refs = integrity.reference_violations(batch, "guardians", "user_id", users, "id").collect()
+    assert [(r["value"], r["rows"]) for r in refs] == [("u9", 1)]
