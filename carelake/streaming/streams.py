@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import facts
 from carelake.plans.usage import both_tokens
@@ -45,11 +46,20 @@ def _log_writer(out: str):
     return write
 
 
+def start_keyed_updates(updates: DataFrame, out: str, checkpoint: str,
+                        interval: str | None = None) -> StreamingQuery:
+    """Start an update-mode aggregate into a keyed log: every ``interval`` (for example
+    '1 minute') as a long-running query, or once over everything available when ``interval``
+    is None."""
+    writer = (updates.writeStream.outputMode("update").foreachBatch(_log_writer(out))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_keyed_updates(updates: DataFrame, out: str, checkpoint: str) -> None:
     """Run an update-mode aggregate over everything available now into a keyed log."""
-    q = (updates.writeStream.outputMode("update").foreachBatch(_log_writer(out))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    start_keyed_updates(updates, out, checkpoint).awaitTermination()
 
 
 def read_keyed_log(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
@@ -98,14 +108,20 @@ def session_answer_stream(spark: SparkSession, source: str, out: str, checkpoint
                       "answered", "first_at", "last_at")
 
 
-def message_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = None) -> DataFrame:
-    """Land the message stream into a table with one row per message id, exactly once.
-
-    The Parquet file sink commits each batch through its metadata log, so a
+def start_message_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+                         max_files: int | None = None, interval: str | None = None) -> StreamingQuery:
+    """Start landing the message stream, one row per message id; see ``start_keyed_updates``
+    for ``interval``. The Parquet file sink commits each batch through its metadata log, so a
     restarted stream neither loses nor duplicates files."""
     stream = read_stream(spark, source, "messages", max_files).dropDuplicates(["id"])
-    q = (stream.writeStream.format("parquet").outputMode("append").option("path", out)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (stream.writeStream.format("parquet").outputMode("append").option("path", out)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def message_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+                          max_files: int | None = None) -> DataFrame:
+    """Land everything available of the message stream exactly once and return the table."""
+    start_message_ingest(spark, source, out, checkpoint, max_files).awaitTermination()
     return spark.read.schema(schemas.MESSAGES).parquet(out)
