@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,14 +63,47 @@ def run_keyed_updates(updates: DataFrame, out: str, checkpoint: str) -> None:
     start_keyed_updates(updates, out, checkpoint).awaitTermination()
 
 
-def read_keyed_log(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
-    """The current table of a keyed log: per key, the row of the latest batch."""
-    log = spark.read.option("basePath", out).parquet(f"{out.rstrip('/')}/batch=*")
+def _compacted(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{out}/compacted")
+    except AnalysisException:
+        return None
+
+
+def _current(spark: SparkSession, out: str, key: list[str], upto: int | None = None) -> DataFrame:
+    log = spark.read.option("basePath", out).parquet(f"{out}/batch=*")
+    if upto is not None:
+        log = log.filter(F.col("batch") <= upto)
+    compacted = _compacted(spark, out)
+    if compacted is not None:
+        done = compacted.agg(F.max("upto")).first()[0]
+        if done is not None and (upto is None or done <= upto):
+            base = spark.read.parquet(f"{out}/compacted/upto={done}").withColumn(
+                "batch", F.lit(done).cast(log.schema["batch"].dataType))
+            log = base.unionByName(log.filter(F.col("batch") > done))
     values = [c for c in log.columns if c not in key and c != "batch"]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_r"))
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def read_keyed_log(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
+    """The current table of a keyed log: per key, the row of the latest batch.
+
+    When the log has been compacted, the newest compacted table stands for every
+    batch up to its number and only later batches are read beside it."""
+    return _current(spark, out.rstrip("/"), key)
+
+
+def compact_keyed_log(spark: SparkSession, out: str, key: list[str]) -> int:
+    """Write the table as of the latest finished batch to ``<out>/compacted/upto=<batch>``, so
+    readers skip the batches it covers; returns that batch number. It can run beside the
+    stream: batches written later are read on top of it."""
+    out = out.rstrip("/")
+    upto = int(spark.read.option("basePath", out).parquet(f"{out}/batch=*").agg(F.max("batch")).first()[0])
+    _current(spark, out, key, upto).write.mode("overwrite").parquet(f"{out}/compacted/upto={upto}")
+    return upto
+
+
 def daily_usage_updates(runs: DataFrame) -> DataFrame:
     """Streaming per-date usage over distinct runs (update mode)."""
     distinct = runs.dropDuplicates(["id"])

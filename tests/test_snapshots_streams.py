@@ -141,3 +141,13 @@ def test_clinical_histories_are_written_flat(spark):
     total = headers.agg(F.sum("sessions")).first()[0]
     per_child = timeline.join(headers.select("dependent_id"), "dependent_id", "left_semi").count()
     assert total == per_child
+
+
+def test_compacted_log_reads_the_same(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="compact-")
+    before = streams.usage_by_day_stream(spark, root, f"{work}/t", f"{work}/c").collect()
+    upto = streams.compact_keyed_log(spark, f"{work}/t", ["date"])
+    assert upto >= 0
+    after = streams.usage_by_day_stream(spark, root, f"{work}/t", f"{work}/c").collect()
+    assert_same_rows(after, before)
