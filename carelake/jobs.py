@@ -243,10 +243,17 @@ def clinical_history_export(spark: SparkSession, path: str, as_of: str = AS_OF)
 
 # Integrity, snapshots and lifecycle
 
+# Version of each stream's state layout: bump it when a stream's aggregation changes, so the
+# new code starts from a fresh checkpoint instead of failing on the old state.
+STREAM_STATE_VERSION = {"usage_by_day_stream": "1", "session_answer_stream": "1", "message_stream_ingest": "1"}
+
+
 def work_dir(spark: SparkSession, job: str, path: str) -> str:
     """A folder of this job for this source, under the cluster's shared folder. The same
     source gives the same folder, so a rerun resumes or rewrites instead of duplicating."""
-    return f"{snapshot.shared_dir(spark)}/carelake/{job}/{snapshot.snapshot_id(job, path)}"
+    version = STREAM_STATE_VERSION.get(job)
+    parts = (job, path) if version is None else (job, path, version)
+    return f"{snapshot.shared_dir(spark)}/carelake/{job}/{snapshot.snapshot_id(*parts)}"
 
 
 def check_constraints(spark: SparkSession, path: str) -> DataFrame:
