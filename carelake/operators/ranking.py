@@ -90,8 +90,11 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name:
     alone: a hot key spans many range partitions, so its rows are spread over as
     many join keys and no task receives the whole group."""
     ranked = with_position(df, [F.col(key).asc_nulls_first(), *order], "_pos", keep_partition=True)
-    per_part = ranked.groupBy(key, "_part").agg(F.min("_pos").alias("_part_first"))
-    per_key = per_part.groupBy(key).agg(F.min("_part_first").alias("_first"))
-    firsts = per_part.join(per_key, key, "left").select(key, "_part", "_first")
-    out = ranked.join(firsts, [key, "_part"]).withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
-    return out.drop("_pos", "_first", "_part")
+    per_part = ranked.groupBy(F.col(key).alias("_key"), F.col("_part").alias("_fpart")).agg(
+        F.min("_pos").alias("_part_first"))
+    per_key = per_part.groupBy(F.col("_key").alias("_gkey")).agg(F.min("_part_first").alias("_first"))
+    firsts = per_part.join(per_key, F.col("_key").eqNullSafe(F.col("_gkey"))).select("_key", "_fpart", "_first")
+    # NULL is a group of its own, so the keys are matched NULL-safely.
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_fpart"))
+    out = ranked.join(firsts, same).withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+    return out.drop("_pos", "_first", "_part", "_key", "_fpart")

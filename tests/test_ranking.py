@@ -2,6 +2,9 @@
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from carelake.operators.ranking import number_within, page_of, with_position
@@ -42,3 +45,18 @@ def test_page_of_returns_the_page_and_totals(spark):
     assert {(r["total"], r["total_pages"]) for r in page} == {(53, 3)}
     empty = page_of(df.limit(0), [F.col("id")]).collect()
     assert empty == []
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 5)),
+                min_size=1, max_size=120))
+def test_number_within_on_generated_groups(spark, pairs):
+    # Duplicate (key, value) pairs are ordered by the unique id, as the total order requires.
+    data = [(k, v, f"id{i:04d}") for i, (k, v) in enumerate(pairs)]
+    df = spark.createDataFrame(data, "k string, v int, id string")
+    got = {r["id"]: r["number"] for r in number_within(df, "k", [F.col("v"), F.col("id")]).collect()}
+    expected = {}
+    for k in {r[0] for r in data}:
+        for i, r in enumerate(sorted((r for r in data if r[0] == k), key=lambda r: (r[1], r[2]))):
+            expected[r[2]] = i + 1
+    assert got == expected
