@@ -17,7 +17,7 @@ equal texts takes part; later copies are cut whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.hashing import U64, binary_array, grams, lowest, spread, utf8
+from carelake.llm.packing import ANSWER, REPORT, answer, known_to_others, packed, report, slices, unpacked
 
 #: Windows hashed at a time, few enough for a core's cache.
 _BLOCK = 1 << 16
-_ODD = U64(1)
 
 
 @dataclass(frozen=True)
@@ -78,74 +78,25 @@ def _firsts(texts: pa.Table, found: pa.Table) -> np.ndarray:
     return pc.fill_null(pc.is_in(texts["id"], value_set=ids, skip_nulls=True), False).to_numpy().astype(bool)
 
 
-def _packed(rows: Iterable[np.ndarray]) -> pa.Array:
-    return pa.array([np.ascontiguousarray(x).tobytes() for x in rows], pa.binary())
-
-
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all rows, and how many each row has."""
-    data, offsets = utf8(column)
-    size = np.dtype(dtype).itemsize
-    return np.frombuffer(data.tobytes(), dtype), np.diff(offsets) // size
-
-
-def _slices(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of sorted keys, and where each begins, with the end."""
-    begin = np.flatnonzero(np.diff(sorted_keys, prepend=sorted_keys[:1] - 1)) if len(sorted_keys) else np.zeros(0, np.int64)
-    return sorted_keys[begin], np.append(begin, len(sorted_keys))
-
-
 def _first_runs(p: Passages, texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, ...]:
     """Units of the chunk's first texts; row of each; start, end, value and text of every run of windows."""
     rows = np.flatnonzero(_firsts(texts, found))
     units, first = p.read(texts["text"].take(pa.array(rows)))
     start, end, value = window_runs(units, first, p.window, p.gram)
-    return rows, units, first, start, end, value & ~_ODD, np.searchsorted(first, start, side="right") - 1
+    return rows, units, first, start, end, value, np.searchsorted(first, start, side="right") - 1
 
 
 def _report(p: Passages, buckets: int, key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
-    """The chunk's grams by bucket; the lowest bit says that two of its documents have the gram."""
     *_, value, text = _first_runs(p, _ordered(texts), found)
-    order = np.argsort(value, kind="stable")
-    value, text = value[order], text[order]
-    gram, begin = _slices(value)
-    gram = gram | (text[begin[:-1]] != text[begin[1:] - 1]).astype(U64)
-    bucket = ((gram >> _ODD) % U64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    buckets_, begin = _slices(bucket[order])
-    gram = gram[order]
-    return pa.table({
-        "bucket": buckets_, "chunk": np.full(len(buckets_), key[0].as_py()),
-        "data": _packed(gram[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)),
-    })
-
-
-def _answer(hot: int, table: pa.Table) -> pa.Table:
-    """To each chunk those of its grams that other documents have; the lowest bit marks the very frequent ones."""
-    gram, size = _unpacked(table["data"], U64)
-    order = np.argsort(gram, kind="stable")
-    _, begin = _slices(gram[order] & ~_ODD)
-    count = np.diff(begin)
-    many = (count > 1) | ((gram[order][begin[1:] - 1] & _ODD) > 0)
-    reply = np.zeros(len(gram), U64)
-    reply[order] = np.repeat(np.where(many, U64(2) | (count > hot).astype(U64), U64(0)), count)
-    row = np.repeat(np.arange(len(size)), size)[reply > 0]
-    gram = ((gram & ~_ODD) | (reply & _ODD))[reply > 0]
-    rows, begin = _slices(row)
-    return pa.table({
-        "chunk": table["chunk"].take(pa.array(rows)), "firsts": pa.nulls(len(rows), pa.list_(pa.int64())),
-        "data": _packed(gram[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)),
-    })
+    return report(value, text, buckets, key[0].as_py())
 
 
 def _pieces(p: Passages, buckets: int, key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
     """The chunk's text around repeated grams, each different piece once, and who has it where, by bucket."""
     texts = _ordered(texts)
     rows, units, first, start, end, value, text = _first_runs(p, texts, found)
-    wanted = np.sort(_unpacked(found["data"], U64)[0])
-    at = np.minimum(np.searchsorted(wanted, value), max(len(wanted) - 1, 0))
-    known = (wanted[at] & ~_ODD) == value if len(wanted) else np.zeros(len(value), bool)
-    start, end, value, text, hot = start[known], end[known], value[known], text[known], (wanted[at[known]] & _ODD) > 0
+    known, hot = known_to_others(value, found["data"])
+    start, end, value, text, hot = start[known], end[known], value[known], text[known], hot[known]
     if hot.any():
         single = spread(start[hot], (end - start)[hot])
         whole = grams(units, p.window)[single]
@@ -156,9 +107,9 @@ def _pieces(p: Passages, buckets: int, key: tuple, texts: pa.Table, found: pa.Ta
     body = binary_array(units[spread(start, size)].view(np.uint8), np.append(0, np.cumsum(size * p.width))).dictionary_encode()
     piece = body.indices.to_numpy()
     bucket = np.zeros(len(body.dictionary), np.int64)
-    bucket[piece] = ((value >> _ODD) % U64(buckets)).astype(np.int64)
+    bucket[piece] = ((value >> U64(1)) % U64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    buckets_, begin = _slices(bucket[order])
+    buckets_, begin = slices(bucket[order])
     number = np.zeros(len(order), np.int64)
     number[order] = np.arange(len(order))
     data, offsets = utf8(body.dictionary.take(pa.array(order)))
@@ -171,18 +122,18 @@ def _pieces(p: Passages, buckets: int, key: tuple, texts: pa.Table, found: pa.Ta
     holders = np.stack([piece - np.repeat(begin[:-1], np.diff(has)), ids[text], rows[text], start - first[text]], axis=1) if len(piece) else np.zeros((0, 4), np.int64)
     return pa.table({
         "bucket": buckets_, "chunk": np.full(len(buckets_), key[0].as_py()),
-        "sizes": _packed(np.diff(offsets[a : b + 1]) for a, b, _, _ in spans),
-        "data": _packed(data[offsets[a] : offsets[b]] for a, b, _, _ in spans),
-        "holders": _packed(holders[a:b].astype(np.int64) for _, _, a, b in spans),
+        "sizes": packed(np.diff(offsets[a : b + 1]) for a, b, _, _ in spans),
+        "data": packed(data[offsets[a] : offsets[b]] for a, b, _, _ in spans),
+        "holders": packed(holders[a:b].astype(np.int64) for _, _, a, b in spans),
     })
 
 
 def _cuts(p: Passages, table: pa.Table) -> pa.Table:
     """For every piece's holder, the runs of windows that a document with a smaller id has too."""
-    size, count = _unpacked(table["sizes"], np.int64)
+    size, count = unpacked(table["sizes"], np.int64)
     data, _ = utf8(table["data"])
     pieces = binary_array(data, np.append(0, np.cumsum(size))).dictionary_encode()
-    holders, numbers = _unpacked(table["holders"], np.int64)
+    holders, numbers = unpacked(table["holders"], np.int64)
     holders, row = holders.reshape(-1, 4), np.repeat(np.arange(len(numbers)), numbers // 4)
     piece = pieces.indices.to_numpy()[holders[:, 0] + (np.cumsum(count) - count)[row]]
     data, offsets = utf8(pieces.dictionary)
@@ -203,17 +154,17 @@ def _cuts(p: Passages, table: pa.Table) -> pa.Table:
     a, b = np.flatnonzero(edge[:-1] & later), np.flatnonzero(edge[1:] & later)
     start = holders[of[a], 3]
     cuts = np.stack([holders[of[a], 2], start + nth[a], start + nth[b] + p.window], axis=1)
-    rows, begin = _slices(row[of[a]])
+    rows, begin = slices(row[of[a]])
     return pa.table({
         "chunk": table["chunk"].take(pa.array(rows)), "firsts": pa.nulls(len(rows), pa.list_(pa.int64())),
-        "data": _packed(cuts[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)),
+        "data": packed(cuts[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)),
     })
 
 
 def _result(p: Passages, extra: bool, key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
     texts = _ordered(texts)
     _, first = p.read(texts["text"])
-    cuts = _unpacked(found["data"], np.int64)[0].reshape(-1, 3)
+    cuts = unpacked(found["data"], np.int64)[0].reshape(-1, 3)
     depth = np.zeros(int(first[-1]) + 1, np.int64)
     np.add.at(depth, first[cuts[:, 0]] + cuts[:, 1], 1)
     np.add.at(depth, first[cuts[:, 0]] + cuts[:, 2], -1)
@@ -241,15 +192,14 @@ def without_repeats(docs: DataFrame, p: Passages, chunk_rows: int = 256, hot: in
         .groupBy(chunk(F.col("id"))).agg(F.collect_list("id").alias("firsts"))
         .withColumn("data", F.lit(None).cast("binary"))
     )
-    answer = "chunk long, firsts array<long>, data binary"
 
     def by_chunk(step: Callable, found: DataFrame, schema: str) -> DataFrame:
         return texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(step, schema)
 
-    reports = by_chunk(lambda k, a, b: _report(p, buckets, k, a, b), firsts, "bucket long, chunk long, data binary")
-    known = reports.groupBy("bucket").applyInArrow(lambda t: _answer(hot, t), answer)
+    reports = by_chunk(lambda k, a, b: _report(p, buckets, k, a, b), firsts, REPORT)
+    known = reports.groupBy("bucket").applyInArrow(lambda t: answer(hot, t), ANSWER)
     pieces = by_chunk(lambda k, a, b: _pieces(p, buckets, k, a, b), firsts.unionByName(known), "bucket long, chunk long, sizes binary, data binary, holders binary")
-    cuts = pieces.groupBy("bucket").applyInArrow(lambda t: _cuts(p, t), answer)
+    cuts = pieces.groupBy("bucket").applyInArrow(lambda t: _cuts(p, t), ANSWER)
     extra = "rest" in docs.columns
     rest = f", rest {docs.schema['rest'].dataType.simpleString()}" if extra else ""
     return by_chunk(lambda k, a, b: _result(p, extra, k, a, b), firsts.unionByName(cuts), f"id long, {p.schema}{rest}")
