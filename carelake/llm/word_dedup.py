@@ -57,16 +57,32 @@ def _cut(texts: pa.ChunkedArray, first: np.ndarray, removed: np.ndarray) -> dict
     return {"n_words": pa.array(np.diff(first)), "n_removed": pa.array(np.diff(total[first])), "kept": binary_array(spaced[solid], ends).cast(pa.binary()).cast(pa.string())}
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50, chunk_rows: int = 256, hot: int = 4096) -> DataFrame:
+def _cut_in_place(texts: pa.ChunkedArray, first: np.ndarray, removed: np.ndarray) -> dict[str, pa.Array]:
+    """As ``_cut``, but what is left keeps its white space; a removed word takes the white space after it along."""
+    data, offsets = utf8(texts)
+    start, _, _ = word_spans(data, offsets)
+    following = np.append(start[1:], len(data))
+    last = first[1:][np.diff(first) > 0] - 1
+    following[last] = offsets[1:][np.diff(first) > 0]
+    gone = np.zeros(len(data), bool)
+    gone[spread(start[removed], (following - start)[removed])] = True
+    kept = binary_array(data[~gone], offsets - np.append(0, np.cumsum(gone))[offsets])
+    total = np.append(0, np.cumsum(removed))
+    return {"n_words": pa.array(np.diff(first)), "n_removed": pa.array(np.diff(total[first])), "kept": kept.cast(pa.binary()).cast(pa.string())}
+
+
+def remove_repeated_passages(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50, keep_spacing: bool = False, chunk_rows: int = 256, hot: int = 4096,
+) -> DataFrame:
     """Remove every word covered by ``length`` words in a row that also start in a row with a smaller id.
 
     Words are parted by space, tab, line feed, vertical tab, form feed and carriage return. Passages are
     judged on the given texts, not on what is left of them; none crosses rows. Returns per row the id,
-    n_words, n_removed and kept (the remaining words, joined by one space), and in ``rest`` all other
-    columns. A null text is empty. A row with a null id is kept whole and removes nothing elsewhere; rows
+    n_words, n_removed and kept (the remaining words, joined by one space, or by the text's own white space
+    with ``keep_spacing``), and in ``rest`` all other columns. A null text is empty. A row with a null id is kept whole and removes nothing elsewhere; rows
     with the same id do not cut each other.
     """
-    p = Passages(length, min(8, length), 8, words_of, deep_nodes, _cut, "n_words long, n_removed long, kept string")
+    p = Passages(length, min(8, length), 8, words_of, deep_nodes, _cut_in_place if keep_spacing else _cut, "n_words long, n_removed long, kept string")
     others = [c for c in docs.columns if c not in (id_column, text_column)]
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), *[F.struct(*others).alias("rest")] * bool(others))
     return without_repeats(rows, p, chunk_rows, hot).withColumnRenamed("id", id_column)
