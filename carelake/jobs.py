@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.plans import (approx, clinical, export, households, integrity, metrics, search, sessions, staff,
                             triage_model, usage, views)
+from carelake.session import shared_folder
 from carelake.sources import snapshot
 from carelake.sources.tables import load_tables
 from carelake.streaming import streams
@@ -253,7 +254,7 @@ def work_dir(spark: SparkSession, job: str, path: str) -> str:
     source gives the same folder, so a rerun resumes or rewrites instead of duplicating."""
     version = STREAM_STATE_VERSION.get(job)
     parts = (job, path) if version is None else (job, path, version)
-    return f"{snapshot.shared_dir(spark)}/carelake/{job}/{snapshot.snapshot_id(*parts)}"
+    return f"{shared_folder(spark)}/carelake/{job}/{snapshot.snapshot_id(*parts)}"
 
 
 def check_constraints(spark: SparkSession, path: str) -> DataFrame:

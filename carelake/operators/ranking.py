@@ -15,27 +15,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.relational import attach
+from carelake.session import shared_folder
 
 MAX_PAGE_LIMIT = 200
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and cut its lineage in the cluster's checkpoint folder.
-
-    The folder comes from the session (``spark.checkpoint.dir``). Without one
-    the frame is persisted to disk instead, which is only safe where executors
-    are not lost (a single local process)."""
+    """Materialise ``df`` and cut its lineage in the folder that all executors share."""
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.DISK_ONLY)
-    out.count()
-    return out
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",

@@ -43,3 +43,12 @@ def build_session(app_name: str = "carelake", master: str | None = None, **overr
         if spark.conf.get(k, None) is None:
             spark.conf.set(k, v)
     return spark
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate files that every executor can read.
+
+    ``spark.checkpoint.dir`` names it; without that, it lies in the warehouse folder."""
+    conf = spark.sparkContext.getConf()
+    folder = conf.get("spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")

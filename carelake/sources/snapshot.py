@@ -35,15 +35,6 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder, as named by ``spark.checkpoint.dir``."""
-    conf = spark.sparkContext.getConf()
-    d = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
-    return d.rstrip("/")
-
-
 def snapshot_id(*parts: object) -> str:
     """A deterministic id from the inputs that define a snapshot."""
     h = hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
