@@ -269,7 +269,7 @@ def snapshot_publish(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     tables = {name: t.get(name) for name in integrity.schemas.CORE_TABLES}
     target = work_dir(spark, "snapshot_publish", path)
-    return integrity.snapshot_publish(spark, tables, target, snapshot.snapshot_id("publish", path))
+    return integrity.snapshot_publish(spark, tables, target, snapshot.snapshot_id("publish", path, snapshot.source_version(spark, path)))
 
 
 def inactive_session_sweep(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:

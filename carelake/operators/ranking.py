@@ -7,8 +7,7 @@ executor cannot reshuffle rows into different partitions), counts each
 partition, and adds the running count of the earlier partitions. The only
 thing gathered in one place is one row per partition.
 
-Pages are top-k problems: ``orderBy().limit(k)`` is planned as
-``TakeOrderedAndProject``, where each task keeps only its best ``k`` rows.
+Pages are the rows of a range of these ordinals.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 from carelake.operators.relational import attach
 from carelake.session import shared_folder
 
-MAX_PAGE_LIMIT = 200
-
 
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and cut its lineage in the folder that all executors share."""
@@ -54,19 +51,13 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return out if keep_partition else out.drop("_part")
 
 
-def clamp_page(page: int, page_limit: int) -> tuple[int, int]:
-    return max(int(page), 1), min(max(int(page_limit), 1), MAX_PAGE_LIMIT)
-
-
 def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_limit: int = 20,
             name: str = "position") -> DataFrame:
     """Rows ``(page-1)*limit+1 .. page*limit`` of ``order`` with their 1-based position, plus
     ``total`` and ``total_pages`` (ceiling, 0 when empty) of the whole candidate set."""
-    page, limit = clamp_page(page, page_limit)
-    top = df.orderBy(*order).limit(page * limit)
-    # At most page * limit rows reach this window.
-    ranked = top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    rows = ranked.filter(F.col(name) > (page - 1) * limit)
+    page, limit = max(int(page), 1), max(int(page_limit), 1)
+    # Numbering is spread over tasks: a late page is no larger a task than the first.
+    rows = with_position(df, order, name).filter(F.col(name).between((page - 1) * limit + 1, page * limit))
     totals = df.agg(F.count(F.lit(1)).alias("total"))
     totals = totals.withColumn("total_pages", F.ceil(F.col("total") / F.lit(limit)).cast("bigint"))
     return attach(rows, totals)

@@ -71,15 +71,3 @@ def one_row(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = attach(out, f)
     return out
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy row expressions, when the input arrives in
-    fewer splits than the cluster has cores (a table stored as one unsplittable file).
-
-    Large tables already come in many splits, so there this is a no-op and adds
-    no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -1,10 +1,7 @@
 """Approximate distinct counts for very large tables.
 
-``approx_count_distinct`` is a HyperLogLog++ sketch merged across tasks: each
-task sends one small sketch instead of its distinct keys, so there is no
-shuffle of keys at all. When the estimate is small, the exact distinct count
-is cheap (the map-side distinct leaves few rows) and is used instead, so small
-answers are exact.
+Tasks send one small theta sketch each instead of their distinct keys, so keys are never
+shuffled. A sketch keeps all keys until it is full: up to thousands of them, answers are exact.
 """
 
 from __future__ import annotations
@@ -14,23 +11,18 @@ from pyspark.sql import functions as F
 
 from carelake.functions import dates
 from carelake.functions.dates import AsOf
+from carelake.operators.relational import attach
 from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
 
-# Relative standard deviation of the sketch (about 1%: well inside a 5% tolerance).
-RSD = 0.01
-# Below this estimate the exact count is computed (well above 1,000 given the error).
-EXACT_BELOW = 2000
+# The sketch keeps 2^14 keys: exact below that, about 1% off beyond.
+SKETCH_BITS = 14
 
 
-def distinct_estimate(df: DataFrame, c: str | Column) -> int:
-    """Distinct non-NULL values of ``c``: a sketch estimate, exact when it is small."""
-    c = F.col(c) if isinstance(c, str) else c
-    est = df.agg(F.approx_count_distinct(c, RSD).alias("n")).first()["n"]
-    if est < EXACT_BELOW:
-        return df.agg(F.count_distinct(c).alias("n")).first()["n"]
-    return est
+def distinct_estimate(c: str) -> Column:
+    """Distinct non-NULL values of ``c``, as an aggregate."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), SKETCH_BITS)).cast("bigint")
 
 
 def _share(num: Column, den: Column) -> Column:
@@ -42,19 +34,14 @@ def active_accounts_approx(t: Tables, as_of: AsOf = AS_OF) -> DataFrame:
     """Estimated guardians with a session in the last 30 days, and their share of all accounts."""
     since = dates.as_of_ts(as_of) - F.expr("INTERVAL 30 DAYS")
     recent = t.chat_sessions.filter(F.col("opened_at") >= since)
-    active = distinct_estimate(recent, "guardian_id")
-    accounts = t.guardians.count()
-    out = t.spark.range(1).select(F.lit(active).cast("bigint").alias("active_guardians"),
-                                  F.lit(accounts).cast("bigint").alias("accounts"))
+    out = attach(recent.agg(distinct_estimate("guardian_id").alias("active_guardians")), t.guardians.agg(F.count("*").alias("accounts")))
     return out.select("active_guardians", "accounts",
                       _share(F.col("active_guardians"), F.col("accounts")).alias("active_account_rate"))
 
 
 def confirmed_payers_approx(t: Tables) -> DataFrame:
     """Estimated distinct users with a confirmed payment, and premium conversion over all users."""
-    payers = distinct_estimate(t.payments.filter(F.col("status") == "confirmed"), "user_id")
-    users = t.users.count()
-    out = t.spark.range(1).select(F.lit(payers).cast("bigint").alias("payers"),
-                                  F.lit(users).cast("bigint").alias("users"))
+    paid = t.payments.filter(F.col("status") == "confirmed")
+    out = attach(paid.agg(distinct_estimate("user_id").alias("payers")), t.users.agg(F.count("*").alias("users")))
     return out.select("payers", "users",
                       _share(F.col("payers"), F.col("users")).alias("premium_conversion"))

@@ -32,7 +32,7 @@ from carelake.functions.dates import AsOf
 from carelake.operators.relational import attach
 from carelake.plans.metrics import current_plan
 from carelake.sources import schemas, snapshot
-from carelake.sources.tables import Tables, table_path
+from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
 
@@ -56,9 +56,13 @@ def new_id(batch_id: str, kind: str, seq: Column) -> Column:
 
 def rejects_of(outcomes: DataFrame, accepted: tuple[str, ...] = ("accepted",), detail: Column | None = None) -> DataFrame:
     """(seq, reason, detail) of the requests whose outcome is a refusal."""
+    if detail is None:
+        key = next((c for c in ("guardian_id", "user_id", "patient_id", "session_id", "id") if c in outcomes.columns), None)
+        why = codes.lookup({"not_found": "no such row", "conflict": "clashes with another row or request", "invalid": "a value is missing or unknown"}, "outcome", "refused")
+        detail = F.concat_ws(": ", F.col(key).cast("string") if key else F.lit(None).cast("string"), why)
     bad = outcomes.filter(~F.col("outcome").isin(*accepted, "unchanged", "applied"))
     return bad.select(F.col("seq").cast("bigint"), F.col("outcome").alias("reason"),
-                      (detail if detail is not None else F.lit(None).cast("string")).alias("detail"))
+                      detail.alias("detail"))
 
 
 def fold_last(df: DataFrame, key: str, fields: list[str], seq: str = "seq") -> DataFrame:
@@ -67,6 +71,13 @@ def fold_last(df: DataFrame, key: str, fields: list[str], seq: str = "seq") -> D
     return df.groupBy(key).agg(*aggs)
 
 
+def plan_ok(requests: DataFrame) -> Column:
+    """Whether a request names no plan or a known one."""
+    if "plan" not in requests.columns:
+        return F.lit(True)
+    return F.col("plan").isNull() | F.lower(text.ustrip("plan")).isin(*PLANS)
+
+
 # Guardians
 
 def ingest_guardians(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF, batch_id: str = "batch") -> ChangeResult:
@@ -76,7 +87,7 @@ def ingest_guardians(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF, batch_
     status, plan. A request without name, phone or email is invalid."""
     ts = dates.as_of_ts(as_of)
     r = requests
-    valid = F.col("name").isNotNull() & F.col("phone").isNotNull() & F.col("email").isNotNull()
+    valid = F.col("name").isNotNull() & F.col("phone").isNotNull() & F.col("email").isNotNull() & plan_ok(requests)
     status_in = F.lower(text.ustrip("status"))
     status = F.when(status_in.isin(*codes.ACCOUNT_STATUSES), status_in).otherwise("active")
     rel = codes.lookup(codes.RELATIONSHIP_IN, F.lower(text.ustrip("relationship")), "tutor")
@@ -120,7 +131,7 @@ def ingest_guardians(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF, batch_
         "users": t.users.unionByName(new_users.select(*schemas.USERS.fieldNames())),
         "guardians": t.guardians.unionByName(new_guardians.select(*schemas.GUARDIANS.fieldNames())),
     }
-    result = ChangeResult(tables, rejects_of(outcomes, detail=F.lit("name, phone and email are required")), outcomes)
+    result = ChangeResult(tables, rejects_of(outcomes, detail=F.lit("name, phone and email are required, and a known plan if any")), outcomes)
     if "plan" not in requests.columns:
         return result
     plans = norm.filter(F.col("outcome") == "accepted").join(requests.select("seq", "plan"), "seq").select(
@@ -141,14 +152,14 @@ def patch_guardians(t: Tables, patches: DataFrame, as_of: AsOf = AS_OF, batch_id
     moves the guardian's user between plans as ``apply_plan_changes`` does."""
     ts = dates.as_of_ts(as_of)
     p = patches.select("seq", "guardian_id", *[F.col(c) if c in patches.columns else F.lit(None).alias(c)
-                                               for c in PATCH_GUARDIAN_FIELDS])
+                                               for c in PATCH_GUARDIAN_FIELDS], plan_ok(patches).alias("_plan_ok"))
     rel_ok = F.col("relationship").isNull() | F.lower(text.ustrip("relationship")).isin(*codes.RELATIONSHIP_IN)
     gender_ok = F.col("gender").isNull() | F.col("gender").isin(*codes.GENDERS)
     status_ok = F.col("status").isNull() | F.lower(text.ustrip("status")).isin(*codes.ACCOUNT_STATUSES)
     known = t.guardians.select(F.col("id").alias("guardian_id"), F.lit(True).alias("_known"))
     p = p.join(known, "guardian_id", "left")
     outcome = (F.when(F.col("_known").isNull(), "not_found")
-               .when(~(rel_ok & gender_ok & status_ok), "invalid").otherwise("accepted"))
+               .when(~(rel_ok & gender_ok & status_ok & F.col("_plan_ok")), "invalid").otherwise("accepted"))
     p = p.withColumn("outcome", outcome)
     ok = p.filter(F.col("outcome") == "accepted").select(
         "seq", "guardian_id",
@@ -195,11 +206,11 @@ def patch_guardians(t: Tables, patches: DataFrame, as_of: AsOf = AS_OF, batch_id
         clear("policy_number", "policy_number").alias("policy_number"),
         F.col("o_created_at").alias("created_at"),
     )
-    user_changes = j.filter(F.col("n_guardian_id").isNotNull()).select(
-        F.col("o_user_id").alias("uid"), F.col("n_phone").alias("n_phone"), F.col("n_email").alias("n_email"),
-        F.col("n_status").alias("n_status"))
-    user_changes = user_changes.filter(F.col("n_phone").isNotNull() | F.col("n_email").isNotNull()
-                                       | F.col("n_status").isNotNull())
+    # Several patched guardians may share a user: their changes fold into one, the last by seq.
+    owners = t.guardians.select(F.col("id").alias("guardian_id"), F.col("user_id").alias("uid"))
+    user_changes = fold_last(ok.join(owners, "guardian_id"), "uid", ["phone", "email", "status"]).select(
+        "uid", F.col("phone").alias("n_phone"), F.col("email").alias("n_email"), F.col("status").alias("n_status"))
+    user_changes = user_changes.filter(F.coalesce("n_phone", "n_email", "n_status").isNotNull())
     u = t.users.join(user_changes, t.users.id == user_changes.uid, "left")
     touched = F.col("uid").isNotNull()
     new_u = u.select(*[
@@ -572,13 +583,13 @@ def guard_admin_changes(t: Tables, requests: DataFrame) -> DataFrame:
     live = t.users.filter(F.col("deleted_at").isNull()).select(F.col("id").alias("user_id"), "role")
     pool = super_admin_pool(t.users).select(F.col("id").alias("user_id"), F.lit(True).alias("_pooled"))
     pool_size = pool.agg(F.count(F.lit(1)).alias("_pool"))
-    r = requests.join(live.withColumn("_live", F.lit(True)), "user_id", "left").join(pool, "user_id", "left")
-    first = r.groupBy("user_id").agg(F.min("seq").alias("_first"))
-    r = attach(r.join(first, "user_id"), pool_size)
+    r = attach(requests.join(live.withColumn("_live", F.lit(True)), "user_id", "left").join(pool, "user_id", "left"), pool_size)
     removes = F.coalesce(F.col("removes_access"), F.lit(True))
-    base = (F.when(F.col("_live").isNull(), "not_found")
-            .when(removes & (F.col("user_id") == F.col("actor_id")), "conflict"))
-    r = r.withColumn("_base", base)
+    r = r.withColumn("_base", F.when(F.col("_live").isNull(), "not_found")
+                     .when(removes & (F.col("user_id") == F.col("actor_id")), "conflict"))
+    # Refused and harmless requests before it don't count.
+    first = r.filter(F.col("_base").isNull() & removes).groupBy("user_id").agg(F.min("seq").alias("_first"))
+    r = r.join(first, "user_id", "left")
     pooled_removals = r.filter(F.col("_base").isNull() & removes & F.col("_pooled").isNotNull()
                                & (F.col("seq") == F.col("_first")))
     # One row per request removing a pooled super administrator: a handful of rows.
@@ -595,9 +606,10 @@ def guard_admin_changes(t: Tables, requests: DataFrame) -> DataFrame:
                .otherwise("accepted"))
     r = r.withColumn("_o", outcome)
     firsts = r.filter(F.col("seq") == F.col("_first")).select("user_id", F.col("_o").alias("_first_outcome"))
-    r = r.join(firsts, "user_id")
-    final = F.when(F.col("seq") == F.col("_first"), F.col("_o")).when(
-        (F.col("_first_outcome") == "accepted") & removes, "not_found").otherwise(F.col("_first_outcome"))
+    r = r.join(firsts, "user_id", "left")
+    later = F.coalesce(F.col("seq") > F.col("_first"), F.lit(False))
+    final = (F.when(later & (F.col("_first_outcome") == "accepted"), "not_found")
+             .when(later & F.col("_base").isNull() & removes, F.col("_first_outcome")).otherwise(F.col("_o")))
     return r.select(F.col("seq").cast("bigint"), "user_id", final.alias("outcome"))
 
 
@@ -620,9 +632,9 @@ def soft_delete_staff(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF) -> Ch
 def publish_change(t: Tables, result: ChangeResult, target: str, sid: str) -> dict[str, str]:
     """Write the changed tables as a new snapshot under ``target`` (unchanged tables keep
     their files), write the rejects beside it, and publish."""
-    unchanged = {n: table_path(t.root, n) for n in schemas.CORE_TABLES if n not in result.tables}
-    result.rejects.write.mode("overwrite").parquet(f"{target.rstrip('/')}/rejects/{sid}")
-    return snapshot.write_snapshot(t.spark, target, sid, result.tables, unchanged)
+    changed = {**t.replaced(), **result.tables}
+    unchanged = {n: p for n, p in t.files().items() if n not in changed}
+    return snapshot.write_snapshot(t.spark, target, sid, changed, unchanged, {"rejects": result.rejects})
 
 
 def deactivate(t: Tables, table: str, ids: DataFrame) -> ChangeResult:

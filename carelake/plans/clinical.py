@@ -17,7 +17,6 @@ from carelake.functions import codes, dates, text
 from carelake.functions.dates import AsOf
 from carelake.operators import facts
 from carelake.operators.ranking import number_within
-from carelake.operators.relational import spread
 from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
@@ -40,7 +39,7 @@ def session_message_facts(messages: DataFrame) -> DataFrame:
     informative, else the first family message. guidance: the last message of
     any other role. Order is time, then message id. Redelivered copies of a
     message are identical, so they cannot change a first or last pick."""
-    messages = spread(messages.select("id", "session_id", "sender_role", "content", "created_at"))
+    messages = messages.select("id", "session_id", "sender_role", "content", "created_at")
     fam = facts.is_family_role("sender_role")
     content = F.coalesce(F.col("content"), F.lit(""))
     reason_order = F.when(fam, F.struct(~informative(F.col("content")), F.col("created_at"), F.col("id")))

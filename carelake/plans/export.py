@@ -76,8 +76,9 @@ def export_metrics(t: Tables, out: str, as_of: AsOf = AS_OF) -> DataFrame:
     written = []
     for name, df in dashboard_metrics(t, as_of).items():
         path = f"{out}/{name}"
-        for_display(df).write.mode("overwrite").json(path)
-        back = t.spark.read.json(path)
+        shown = for_display(df)
+        shown.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        back = t.spark.read.schema(shown.schema).json(path)
         written.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("metric"), "rows", F.lit(path).alias("path")))
     return reduce(DataFrame.unionByName, written)

@@ -1,13 +1,7 @@
 """Households: guardian accounts that share children, directly or through chains.
 
-Connected components by iterative minimum-label propagation over the
-guardian-child link graph. Links are star edges (child to each of its
-guardians), never all guardian pairs of a child, so a child with many
-guardians adds as many edges as links. Each round is two grouped minimums
-(partial aggregation makes a hot child or guardian cheap) and the labels are
-checkpointed every round so the lineage stays one round long. Each round also
-follows labels one hop (pointer jumping), so long chains converge in a
-logarithmic number of rounds.
+Guardians of one child are linked with the child's smallest guardian id, never in all pairs,
+so there are as many links as guardian-child rows.
 """
 
 from __future__ import annotations
@@ -15,49 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.ranking import stable
+from carelake.operators.components import connected_components
 from carelake.sources.tables import Tables
 
-MAX_ROUNDS = 200
-
-
-def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Label every guardian with the smallest guardian id of its component.
-
-    ``edges``: (guardian_id, dependent_id), distinct. ``nodes``: (guardian_id)
-    of guardians that may name a component. Guardians that appear only in links
-    pass labels along but never give their own id as a label."""
-    known = nodes.select("guardian_id").distinct().withColumn("_own", F.col("guardian_id"))
-    everyone = edges.select("guardian_id").union(known.select("guardian_id")).distinct()
-    labels = stable(everyone.join(known, "guardian_id", "left").select("guardian_id",
-                                                                       F.col("_own").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        child = (edges.join(labels, "guardian_id").groupBy("dependent_id")
-                 .agg(F.min("label").alias("label")))
-        via = edges.join(child, "dependent_id").groupBy("guardian_id").agg(F.min("label").alias("_via"))
-        nxt = labels.join(via, "guardian_id", "left").select(
-            "guardian_id", F.least("label", "_via").alias("label"), F.col("label").alias("_old"))
-        # Pointer jumping: a label is itself a guardian whose own label is never larger, so
-        # following it halves the remaining distance and keeps the number of rounds logarithmic.
-        hop = nxt.select(F.col("guardian_id").alias("label"), F.col("label").alias("_hop"))
-        nxt = nxt.join(hop, "label", "left").select(
-            "guardian_id", F.least("label", "_hop").alias("label"), "_old")
-        nxt = stable(nxt)
-        changed = nxt.filter(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return labels
-
 
 def family_groups(t: Tables) -> DataFrame:
-    """Per guardian: its household id (smallest guardian id in the component) and size."""
+    """Per guardian: its household id (smallest guardian id in the component) and size.
+
+    Guardians that appear only in links connect others, but are not counted and name no household."""
     edges = t.guardian_dependent.select("guardian_id", "dependent_id").distinct()
-    nodes = t.guardians.select(F.col("id").alias("guardian_id"))
-    labels = components(edges, nodes)
-    members = labels.join(nodes, "guardian_id", "left_semi")
-    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return members.join(sizes, "label").select("guardian_id", F.col("label").alias("group_id"),
-                                               F.col("group_size").cast("bigint"))
+    first = edges.groupBy("dependent_id").agg(F.min("guardian_id").alias("first"))
+    found = connected_components(edges.join(first, "dependent_id"), "guardian_id", "first")
+    nodes = t.guardians.select(F.col("id").alias("guardian_id")).distinct()
+    members = nodes.join(found, F.col("guardian_id") == F.col("node"), "left").select(
+        "guardian_id", F.coalesce("component", "guardian_id").alias("component"))
+    groups = members.groupBy("component").agg(F.min("guardian_id").alias("group_id"), F.count("*").alias("group_size"))
+    return members.join(groups, "component").select("guardian_id", "group_id", "group_size")

@@ -121,7 +121,7 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str, sid: str | No
 
     Returns one row per table: rows read, written and quarantined. Quarantined
     rows are kept with their reason under ``<target>/quarantine/<snapshot>/``."""
-    sid = sid or snapshot.snapshot_id("ingest", source)
+    sid = sid or snapshot.snapshot_id("ingest", source, snapshot.source_version(spark, source))
     clean: dict[str, DataFrame] = {}
     stats: list[DataFrame] = []
     for name in schemas.CORE_TABLES:

@@ -40,7 +40,7 @@ def merge_by_key(table: DataFrame, feed: DataFrame, key: str = "id", order: str
     one (the last by ``order`` when given). Running the same feed again changes nothing."""
     if order is not None:
         latest = feed.groupBy(key).agg(F.max_by(F.struct(*feed.columns), F.col(order)).alias("_r"))
-        feed = latest.select("_r.*").drop(order)
+        feed = latest.select("_r.*")
     else:
         feed = feed.dropDuplicates([key])
     feed = feed.select(*table.columns)

@@ -132,7 +132,7 @@ def patch_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, self_service: b
     r = rows.select(
         "seq", "user_id", _opt(rows, "actor_id").alias("actor_id"),
         text.ustrip(_opt(rows, "full_name")).alias("full_name"),
-        text.ustrip(_opt(rows, "email")).alias("email"),
+        F.lower(text.ustrip(_opt(rows, "email"))).alias("email"),
         _phone_digits(_opt(rows, "phone")).alias("phone"),
         (F.lit(None).cast("string") if self_service else _opt(rows, "role")).alias("role"),
         (F.lit(None).cast("string") if self_service else F.lower(text.ustrip(_opt(rows, "status")))).alias("status"),
@@ -197,7 +197,7 @@ def patch_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, self_service: b
     return ChangeResult(tables, rejects_of(outcomes), outcomes)
 
 
-def upsert_centers(t: Tables, rows: DataFrame, batch_id: str = "batch") -> ChangeResult:
+def upsert_centers(t: Tables, rows: DataFrame, batch_id: str = "batch", as_of: AsOf = AS_OF) -> ChangeResult:
     """Insert and patch care centres.
 
     ``rows``: seq, op ('insert' or 'patch'), id, name, city, address, phone, tier,
@@ -220,7 +220,7 @@ def upsert_centers(t: Tables, rows: DataFrame, batch_id: str = "batch") -> Chang
         F.when(F.col("tier").isin(*codes.CENTER_TIERS), F.col("tier")).otherwise("publico_minsa").alias("tier"),
         F.coalesce("country", F.lit("Panamá")).alias("country"),
         F.coalesce("recommended", F.lit(False)).alias("recommended"), F.lit(True).alias("active"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"))
+        dates.as_of_ts(as_of).alias("created_at"))
     fields = ["name", "city", "address", "phone", "tier", "recommended"]
     patches = fold_last(r.filter((F.col("outcome") == "accepted") & (F.col("op") == "patch")), "id", fields)
     p = patches.select(F.col("id").alias("_pid"), *[F.col(f).alias(f"n_{f}") for f in fields])

@@ -86,7 +86,7 @@ def subscription_state(expiry: Column, as_of: AsOf) -> Column:
 def country_of(country: Column, phone: Column) -> Column:
     """Stored country when non-empty; else from the phone prefix: 57 is Colombia, else Panama."""
     p = F.regexp_replace(F.coalesce(phone, F.lit("")), "^\\++", "")
-    guess = F.when(p.startswith("507"), "Panama").when(p.startswith("57"), "Colombia").otherwise("Panama")
+    guess = F.when(p.startswith("57"), "Colombia").otherwise("Panama")
     return F.coalesce(text.empty_to_null(country), guess)
 
 
@@ -94,7 +94,7 @@ def guardian_profiles(t: Tables, as_of: AsOf = AS_OF, include_deleted: bool = Fa
     """One row per guardian with contact, address, plan, insurer, portal flag and children."""
     g = t.guardians
     u = t.users.select(F.col("id").alias("user_id"), "phone_number", "email", F.col("status").alias("u_status"),
-                       "password_hash", "subscription_expires_at", "deleted_at")
+                       "password_hash", "subscription_expires_at", "deleted_at", F.col("created_at").alias("u_created_at"))
     if not include_deleted:
         u = u.filter(F.col("deleted_at").isNull())
     ins = t.insurance_companies.select(F.col("id").alias("_ins_id"), F.col("name").alias("_ins_name"))
@@ -119,7 +119,7 @@ def guardian_profiles(t: Tables, as_of: AsOf = AS_OF, include_deleted: bool = Fa
         F.coalesce("plan", F.lit("free")).alias("plan"),
         insurance_struct(F.col("insurance_company_id"), F.col("_ins_name"), F.col("policy_number"))
         .alias("insurance"),
-        F.col("created_at").alias("registered_at"),
+        F.col("u_created_at").alias("registered_at"),
         "subscription_expires_at",
         subscription_state(F.col("subscription_expires_at"), as_of).alias("subscription_state"),
         F.coalesce(F.lower("password_hash").startswith("pbkdf2"), F.lit(False)).alias("portal_enabled"),
@@ -298,8 +298,7 @@ def chat_list_page(t: Tables, derivation: str | None = "home", date_from: str |
     rows = page_of(c, [F.col("opened_at").desc(), F.col("session_id").asc()], page, page_limit)
     rows = rows.select("session_id", "position", "total", "total_pages")
     page_ids = rows.select("session_id")
-    # The page holds at most page_limit (<= 200) ids: a proven bound for broadcasting.
-    msgs = t.messages.join(F.broadcast(page_ids), "session_id", "left_semi")
+    msgs = t.messages.join(page_ids, "session_id", "left_semi")
     items = message_items(t, msgs)
     out = rows.join(transcripts_of(items), "session_id", "left")
     empty = F.array().cast(f"array<{TRANSCRIPT_ITEM}>")

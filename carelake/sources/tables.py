@@ -32,6 +32,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def exists(spark: SparkSession, root: str, name: str) -> bool:
+    try:
+        spark.read.schema(schemas.ALL_TABLES[name]).parquet(table_path(root, name))
+    except AnalysisException:
+        return False
+    return True
+
+
 @dataclass
 class Tables:
     """Lazily scanned domain tables of one snapshot, addressed by attribute."""
@@ -39,6 +47,8 @@ class Tables:
     spark: SparkSession
     root: str
     _cache: dict[str, DataFrame] = field(default_factory=dict)
+    _paths: dict[str, str] = field(default_factory=dict)
+    _new: set[str] = field(default_factory=set)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.ALL_TABLES:
@@ -49,9 +59,15 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A view of the same snapshot with some tables swapped for new frames."""
-        out = Tables(self.spark, self.root, dict(self._cache))
-        out._cache.update(frames)
-        return out
+        return Tables(self.spark, self.root, {**self._cache, **frames}, dict(self._paths), self._new | set(frames))
+
+    def replaced(self) -> dict[str, DataFrame]:
+        """The tables that differ from the files of this snapshot."""
+        return {name: self._cache[name] for name in self._new}
+
+    def files(self) -> dict[str, str]:
+        """Where each table of this snapshot lies; tables that it lacks are left out."""
+        return self._paths or {name: table_path(self.root, name) for name in schemas.ALL_TABLES if exists(self.spark, self.root, name)}
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
