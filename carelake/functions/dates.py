@@ -57,3 +57,8 @@ def whole_minutes(start: Column | str, end: Column | str) -> Column:
 def year_month(ts: Column | str) -> Column:
     """'yyyy-MM' label of a timestamp (NULL stays NULL)."""
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyy-MM")
+
+
+def micros(ts: Column | str) -> Column:
+    """Microseconds since 1970, for exact differences and time spans."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts) if isinstance(ts, str) else ts)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import (approx, clinical, export, households, integrity, metrics, search, sessions, staff,
+from carelake.plans import (approx, clinical, export, followup, households, integrity, metrics, search, sessions, staff,
                             triage_model, usage, views)
 from carelake.session import shared_folder
 from carelake.sources import snapshot
@@ -307,6 +307,22 @@ def message_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 # Model and export
 
+def signup_cohorts(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return followup.signup_cohorts(load_tables(spark, path), as_of)
+
+
+def triage_escalations(spark: SparkSession, path: str) -> DataFrame:
+    return followup.triage_escalations(load_tables(spark, path))
+
+
+def red_flag_surges(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return followup.red_flag_surges(load_tables(spark, path), as_of)
+
+
+def bot_response_times(spark: SparkSession, path: str) -> DataFrame:
+    return followup.bot_response_times(load_tables(spark, path))
+
+
 def triage_text_model(spark: SparkSession, path: str) -> DataFrame:
     """Scores held-out sessions and writes the fitted token table beside the job's folder."""
     model = f"{work_dir(spark, 'triage_text_model', path)}/model"
