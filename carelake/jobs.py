@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import (approx, clinical, export, followup, households, integrity, metrics, search, sessions, staff,
-                            triage_model, usage, views)
+from carelake.plans import (approx, changes, clinical, enrolment, export, followup, households, integrity, metrics, return_model,
+                            search, sessions, staff, triage_model, usage, views)
 from carelake.session import shared_folder
 from carelake.sources import snapshot
 from carelake.sources.tables import load_tables
@@ -272,6 +272,15 @@ def snapshot_publish(spark: SparkSession, path: str) -> DataFrame:
     return integrity.snapshot_publish(spark, tables, target, snapshot.snapshot_id("publish", path, snapshot.source_version(spark, path)))
 
 
+def merge_duplicate_accounts(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    """Publishes the merged tables as a new snapshot and returns the retired accounts."""
+    t, target = load_tables(spark, path), work_dir(spark, "merge_duplicate_accounts", path)
+    sid = snapshot.snapshot_id("merge", path, as_of, snapshot.source_version(spark, path))
+    result = enrolment.merge_duplicate_accounts(t, as_of)
+    changes.publish_change(t, result, target, sid)
+    return result.outcomes
+
+
 def inactive_session_sweep(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
     return sessions.inactive_session_sweep(load_tables(spark, path), as_of)
 
@@ -329,6 +338,11 @@ def triage_text_model(spark: SparkSession, path: str) -> DataFrame:
     return triage_model.triage_text_model(load_tables(spark, path), model)
 
 
+def return_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Scores every family and writes the fitted model beside the scores."""
+    return return_model.return_forecast(load_tables(spark, path), work_dir(spark, "return_forecast", path))
+
+
 def dashboard_metrics_export(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
     out = f"{work_dir(spark, 'dashboard_metrics_export', path)}/metrics"
     return export.export_metrics(load_tables(spark, path), out, as_of)
