@@ -45,7 +45,7 @@ def staff_directory(t: Tables, role: str | None = None, dashboard_only: bool = F
 
 def staff_centers(t: Tables) -> DataFrame:
     """Per user, the centres {id, name, city} of active affiliations, sorted by name then id."""
-    a = t.doctor_hospital_affiliations.filter(F.coalesce(F.col("active"), F.lit(False)))
+    a = t.doctor_hospital_affiliations.withColumnRenamed("doctor_id", "user_id").filter(F.coalesce(F.col("active"), F.lit(False))).distinct()
     h = t.hospitals.select(F.col("id").alias("hospital_id"), "name", "city")
     j = a.join(h, "hospital_id")
     item = F.struct(F.col("name").alias("_k"), F.col("hospital_id").alias("_id"),

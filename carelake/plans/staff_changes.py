@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from carelake.functions import codes, dates, text
 from carelake.functions.dates import AsOf
-from carelake.operators.relational import attach
+from carelake.operators.ranking import stable
+from carelake.operators.relational import attach, flag_join
 from carelake.plans import changes
 from carelake.plans.changes import AS_OF, ChangeResult, fold_last, guard_admin_changes, new_id, rejects_of
 from carelake.sources import schemas
@@ -29,6 +30,13 @@ def clean_centers(c: Column) -> Column:
     return F.array_distinct(F.filter(F.transform(c, lambda x: text.ustrip(x)), lambda x: x != ""))
 
 
+def flag_unknown_centers(t: Tables, requests: DataFrame) -> DataFrame:
+    """Add ``_lost``: whether a request (seq, centers) names a centre that doesn't exist."""
+    wanted = requests.select("seq", F.explode(clean_centers(F.col("centers"))).alias("id"))
+    lost = wanted.join(t.hospitals.select("id"), "id", "left_anti").select("seq").distinct()
+    return flag_join(requests, "seq", lost, "seq", "_lost")
+
+
 def replace_affiliations(t: Tables, rows: DataFrame) -> ChangeResult:
     """Replace each user's set of affiliated centres; ``[]`` empties it.
 
@@ -38,19 +46,16 @@ def replace_affiliations(t: Tables, rows: DataFrame) -> ChangeResult:
     changes nothing further."""
     live = t.users.filter(F.col("deleted_at").isNull()).select(F.col("id").alias("user_id"), F.lit(True).alias("_live"))
     r = rows.select("seq", "user_id", clean_centers(F.col("centers")).alias("centers")).join(live, "user_id", "left")
-    wanted = r.select("seq", F.explode("centers").alias("hospital_id"))
-    known = t.hospitals.select(F.col("id").alias("hospital_id"), F.lit(True).alias("_known"))
-    unknown = (wanted.join(known, "hospital_id", "left").groupBy("seq")
-               .agg(F.count_if(F.col("_known").isNull()).alias("_unknown")))
-    r = r.join(unknown, "seq", "left")
+    r = flag_unknown_centers(t, r)
     outcome = (F.when(F.col("_live").isNull(), "not_found")
-               .when(F.col("centers").isNull() | (F.coalesce("_unknown", F.lit(0)) > 0), "invalid")
+               .when(F.col("centers").isNull() | F.col("_lost"), "invalid")
                .otherwise("accepted"))
     r = r.withColumn("outcome", outcome)
     last = (r.filter(F.col("outcome") == "accepted").groupBy("user_id")
             .agg(F.max_by("centers", F.col("seq")).alias("centers")))
-    kept = t.doctor_hospital_affiliations.join(last.select("user_id"), "user_id", "left_anti")
-    new = last.select("user_id", F.explode("centers").alias("hospital_id"), F.lit(True).alias("active"))
+    last = last.withColumnRenamed("user_id", "doctor_id")
+    kept = t.doctor_hospital_affiliations.join(last.select("doctor_id"), "doctor_id", "left_anti")
+    new = last.select("doctor_id", F.explode("centers").alias("hospital_id"), F.lit(True).alias("active"))
     outcomes = r.select(F.col("seq").cast("bigint"), "user_id", "outcome", F.size("centers").alias("centers"))
     return ChangeResult({"doctor_hospital_affiliations": kept.unionByName(new)},
                         rejects_of(outcomes, detail=F.lit("unknown user or centre")), outcomes)
@@ -65,7 +70,8 @@ def ingest_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, batch_id: str
     unique among non-deleted users and within the batch; a missing phone becomes
     'dash-' + 12 id characters; active with dashboard access unless told otherwise. Doctors
     get a doctor row (licence '' by default). No credential is created. Centres, when
-    given, are linked as with ``replace_affiliations``."""
+    given, are linked as with ``replace_affiliations``; an unknown one makes the request invalid.
+    Of valid requests with one email or phone the first wins; invalid ones don't count."""
     ts = dates.as_of_ts(as_of)
     r = rows.select(
         "seq",
@@ -85,18 +91,18 @@ def ingest_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, batch_id: str
     taken_email = live.select(F.lower(text.ustrip("email")).alias("email")).distinct().withColumn("_email_taken", F.lit(True))
     taken_phone = (live.select(_phone_digits(F.col("phone_number")).alias("_digits")).filter(F.col("_digits") != "")
                    .distinct().withColumn("_phone_taken", F.lit(True)))
-    first_email = r.groupBy("email").agg(F.min("seq").alias("_first_email"))
-    first_phone = r.filter(F.col("_digits") != "").groupBy("_digits").agg(F.min("seq").alias("_first_phone"))
-    r = (r.join(taken_email, "email", "left").join(taken_phone, "_digits", "left")
-         .join(first_email, "email", "left").join(first_phone, "_digits", "left"))
+    r = flag_unknown_centers(t, r).join(taken_email, "email", "left").join(taken_phone, "_digits", "left")
     has_phone = F.coalesce(F.col("_digits") != "", F.lit(False))
-    outcome = (F.when(~F.coalesce(F.col("role").isin(*codes.INTERNAL_ROLES), F.lit(False))
-                      | F.col("email").isNull() | (F.col("email") == ""), "invalid")
-               .when(F.col("_email_taken").isNotNull() | (F.col("seq") != F.col("_first_email")), "conflict")
-               .when(has_phone & (F.col("_phone_taken").isNotNull() | (F.col("seq") != F.col("_first_phone"))),
-                     "conflict")
-               .otherwise("accepted"))
-    r = r.withColumn("outcome", outcome)
+    r = r.withColumn("_pre", F.when(~F.coalesce(F.col("role").isin(*codes.INTERNAL_ROLES), F.lit(False))
+                                    | F.coalesce(F.col("email") == "", F.lit(True)) | F.col("_lost"), "invalid")
+                     .when(F.col("_email_taken").isNotNull() | (has_phone & F.col("_phone_taken").isNotNull()), "conflict"))
+    r = stable(r)
+    first_email = r.filter("_pre is null").groupBy("email").agg(F.min("seq").alias("_first_email"))
+    r = r.join(first_email, "email", "left")
+    r = r.withColumn("_pre", F.when(F.col("seq") != F.col("_first_email"), F.coalesce("_pre", F.lit("conflict"))).otherwise(F.col("_pre")))
+    first_phone = r.filter(F.col("_pre").isNull() & has_phone).groupBy("_digits").agg(F.min("seq").alias("_first_phone"))
+    r = r.join(first_phone, "_digits", "left")
+    r = stable(r.withColumn("outcome", F.coalesce("_pre", F.when(F.col("seq") != F.col("_first_phone"), "conflict"), F.lit("accepted"))))
     phone = F.when(has_phone, F.col("_digits")).otherwise(
         F.concat(F.lit("dash-"), F.substring(F.regexp_replace("user_id", "-", ""), 1, 12)))
     ok = r.filter(F.col("outcome") == "accepted").withColumn("phone_number", phone)
@@ -125,9 +131,11 @@ def patch_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, self_service: b
     Fields: full_name, email (unique among other non-deleted users), role (internal),
     status (also sets is_active), id_number, dashboard_access, license_id and specialty
     (mirrored to an existing doctor row only), centers. ``self_service`` allows only a
-    non-blank name, an email with '@' and a dot after it, a unique phone (ignored when it
-    has no digits) and centres. Demoting, deactivating or locking out goes through
-    ``guard_admin_changes``."""
+    non-blank name, an email with '@' and a dot after it, a phone (ignored when it has no
+    digits) and centres. Emails and phones must differ from those of other users and, within the
+    batch, from those that an earlier valid request gives someone else. An unknown centre is invalid.
+    Demoting, deactivating or locking out goes through ``guard_admin_changes``; one may demote
+    oneself, but not deactivate or lock oneself out."""
     ts = dates.as_of_ts(as_of)
     r = rows.select(
         "seq", "user_id", _opt(rows, "actor_id").alias("actor_id"),
@@ -147,27 +155,37 @@ def patch_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, self_service: b
     cur = staff.select(F.col("id").alias("user_id"), F.col("role").alias("_role"), F.col("status").alias("_status"),
                        F.col("dashboard_access").alias("_access"))
     r = r.join(cur, "user_id", "left")
-    others_email = t.users.filter(F.col("deleted_at").isNull()).select(
-        F.lower(text.ustrip("email")).alias("_em"), F.col("id").alias("_owner"))
-    clash = (r.filter(F.col("email").isNotNull()).select("seq", "user_id", F.lower("email").alias("_em"))
-             .join(others_email, "_em").filter(F.col("_owner") != F.col("user_id")).select("seq").distinct()
-             .withColumn("_clash", F.lit(True)))
-    r = r.join(clash, "seq", "left")
+    live = t.users.filter(F.col("deleted_at").isNull())
+    email, phone = F.lower(text.ustrip("email")), F.nullif(_phone_digits(F.col("phone_number")), F.lit(""))
+
+    def contacts(df: DataFrame, mail: Column, number: Column, owner: str, *more: str) -> DataFrame:
+        """A row per contact value, marked by its kind."""
+        values = F.array(F.concat(F.lit("mail "), mail), F.concat(F.lit("phone "), number))
+        return df.select(F.explode(values).alias("contact"), F.col(owner).alias("owner"), *more).filter("contact is not null")
+
+    asked = contacts(r, F.col("email"), F.col("phone"), "user_id", "seq")
+    held = contacts(live, email, phone, "id").withColumnRenamed("owner", "holder")
+    r = flag_join(r, "seq", asked.join(held, "contact").filter("holder <> owner").select("seq").distinct(), "seq", "_clash")
+    r = flag_unknown_centers(t, r)
     bad_email = F.col("email").isNotNull() & ~F.col("email").rlike("^[^@]+@[^@]*\\.[^@]*$") if self_service \
         else F.col("email").isNotNull() & (F.col("email") == "")
     bad = ((F.col("role").isNotNull() & ~F.col("role").isin(*codes.INTERNAL_ROLES))
            | (F.col("status").isNotNull() & ~F.col("status").isin(*codes.ACCOUNT_STATUSES))
-           | (F.col("full_name").isNotNull() & (F.col("full_name") == "")) | bad_email)
-    removes = (((F.col("_role") == "super_admin") & F.col("role").isNotNull() & (F.col("role") != "super_admin"))
-               | (F.col("status").isNotNull() & (F.col("status") != "active"))
-               | (F.col("dashboard_access").isNotNull() & ~F.col("dashboard_access")))
-    r = r.withColumn("removes_access", F.coalesce(removes, F.lit(False)))
-    pre = (F.when(F.col("_role").isNull(), "not_found").when(bad, "invalid").when(F.col("_clash").isNotNull(), "conflict"))
-    r = r.withColumn("_pre", pre)
+           | (F.col("full_name").isNotNull() & (F.col("full_name") == "")) | bad_email | F.col("_lost"))
+    demotes = (F.col("_role") == "super_admin") & F.col("role").isNotNull() & (F.col("role") != "super_admin")
+    shuts_out = F.coalesce(F.col("status") != "active", F.lit(False)) | F.coalesce(~F.col("dashboard_access"), F.lit(False))
+    r = r.withColumn("removes_access", F.coalesce(demotes, F.lit(False)) | shuts_out)
+    pre = (F.when(F.col("_role").isNull(), "not_found").when(bad, "invalid").when(F.col("_clash"), "conflict"))
+    # Later steps read the judged requests several times; kept as files, they are judged once.
+    r = stable(r.withColumn("_pre", pre))
+    valid = asked.join(r.filter("_pre is null").select("seq"), "seq", "left_semi")
+    winners = valid.groupBy("contact").agg(F.min_by("owner", "seq").alias("holder"))
+    late = valid.join(winners, "contact").filter("holder <> owner").select("seq").distinct()
+    r = stable(flag_join(r, "seq", late, "seq", "_late").withColumn("_pre", F.coalesce("_pre", F.when(F.col("_late"), "conflict"))))
     guarded = guard_admin_changes(t, r.filter(F.col("_pre").isNull() & F.col("removes_access"))
-                                  .select("seq", "user_id", "actor_id", "removes_access"))
+                                  .select("seq", "user_id", F.when(shuts_out, F.col("actor_id")).alias("actor_id"), "removes_access"))
     r = r.join(guarded.select("seq", F.col("outcome").alias("_guard")), "seq", "left")
-    r = r.withColumn("outcome", F.coalesce("_pre", "_guard", F.lit("accepted")))
+    r = stable(r.withColumn("outcome", F.coalesce("_pre", "_guard", F.lit("accepted"))))
     fields = ["full_name", "email", "phone", "role", "status", "id_number", "dashboard_access", "license_id", "specialty"]
     ok = r.filter(F.col("outcome") == "accepted")
     folded = fold_last(ok, "user_id", fields).select(F.col("user_id").alias("_uid"), *[F.col(f).alias(f"n_{f}") for f in fields])
@@ -201,22 +219,22 @@ def upsert_centers(t: Tables, rows: DataFrame, batch_id: str = "batch", as_of: A
     """Insert and patch care centres.
 
     ``rows``: seq, op ('insert' or 'patch'), id, name, city, address, phone, tier,
-    recommended, country. Inserts trim name and city, replace an unknown tier by
-    'publico_minsa', default the country to 'Panamá' and start active. Patches set
-    name, city, address and phone as given and the recommendation; an unknown tier
-    is invalid there; an unknown id is not_found."""
+    recommended, country. Names and cities are trimmed. Inserts need both, replace an
+    unknown tier by 'publico_minsa', default the country to 'Panamá' and start active.
+    Patches change what they give; an unknown tier is invalid there; an unknown id is
+    not_found. Of several patches to one centre the last value of each field by seq holds."""
     r = rows.select("seq", "op", *[_opt(rows, c).alias(c) for c in ("id", "name", "city", "address", "phone", "tier",
                                                                      "country")],
                     _opt(rows, "recommended", "boolean").alias("recommended"))
+    r = r.withColumns({c: F.nullif(text.ustrip(c), F.lit("")) for c in ("name", "city")})
     known = t.hospitals.select("id", F.lit(True).alias("_known"))
     r = r.join(known, "id", "left")
     tier_ok = F.col("tier").isNull() | F.col("tier").isin(*codes.CENTER_TIERS)
-    outcome = (F.when(F.col("op") == "insert", F.when(F.col("name").isNull(), "invalid").otherwise("accepted"))
+    outcome = (F.when(F.col("op") == "insert", F.when(F.col("name").isNull() | F.col("city").isNull(), "invalid").otherwise("accepted"))
                .when(F.col("_known").isNull(), "not_found").when(~tier_ok, "invalid").otherwise("accepted"))
     r = r.withColumn("outcome", outcome)
     ins = r.filter((F.col("outcome") == "accepted") & (F.col("op") == "insert")).select(
-        new_id(batch_id, "center", F.col("seq")).alias("id"), text.ustrip("name").alias("name"),
-        text.ustrip("city").alias("city"), "address", "phone",
+        new_id(batch_id, "center", F.col("seq")).alias("id"), "name", "city", "address", "phone",
         F.when(F.col("tier").isin(*codes.CENTER_TIERS), F.col("tier")).otherwise("publico_minsa").alias("tier"),
         F.coalesce("country", F.lit("Panamá")).alias("country"),
         F.coalesce("recommended", F.lit(False)).alias("recommended"), F.lit(True).alias("active"),

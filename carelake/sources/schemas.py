@@ -91,7 +91,7 @@ SPECIALTIES = _schema(("id", I), ("name", S))
 
 USERS_DOCTOR = _schema(("user_id", S), ("full_name", S), ("license_id", S), ("specialty", S))
 
-DOCTOR_HOSPITAL_AFFILIATIONS = _schema(("user_id", S), ("hospital_id", S), ("active", B))
+DOCTOR_HOSPITAL_AFFILIATIONS = _schema(("doctor_id", S), ("hospital_id", S), ("active", B))
 
 COUNTRIES = _schema(("code", S), ("name", S), ("phone_code", S), ("active", B))
 
