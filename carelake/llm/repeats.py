@@ -161,6 +161,15 @@ def _cuts(p: Passages, table: pa.Table) -> pa.Table:
     })
 
 
+def loosened(kind: pa.DataType) -> pa.DataType:
+    """The type with every part nullable, as Spark declares the columns that a function returns."""
+    if pa.types.is_struct(kind):
+        return pa.struct([pa.field(f.name, loosened(f.type)) for f in kind])
+    if pa.types.is_map(kind):
+        return pa.map_(loosened(kind.key_type), loosened(kind.item_type))
+    return pa.list_(loosened(kind.value_type)) if pa.types.is_list(kind) else kind
+
+
 def _result(p: Passages, extra: bool, key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
     texts = _ordered(texts)
     _, first = p.read(texts["text"])
@@ -170,7 +179,7 @@ def _result(p: Passages, extra: bool, key: tuple, texts: pa.Table, found: pa.Tab
     np.add.at(depth, first[cuts[:, 0]] + cuts[:, 2], -1)
     copy = ~_firsts(texts, found) & texts["id"].is_valid().to_numpy().astype(bool) & (np.diff(first) >= p.window)
     removed = (np.cumsum(depth[:-1]) > 0) | np.repeat(copy, np.diff(first))
-    return pa.table({"id": texts["id"], **p.cut(texts["text"], first, removed), **({"rest": texts["rest"]} if extra else {})})
+    return pa.table({"id": texts["id"], **p.cut(texts["text"], first, removed), **({"rest": texts["rest"].cast(loosened(texts["rest"].type))} if extra else {})})
 
 
 def without_repeats(docs: DataFrame, p: Passages, chunk_rows: int = 256, hot: int = 4096) -> DataFrame:
