@@ -1,4 +1,4 @@
-"""Documents that contain benchmark items, found by fingerprints of item-sized windows."""
+"""Documents that contain benchmark items, found by comparing item-sized windows with the items."""
 
 from __future__ import annotations
 
@@ -10,13 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.hashing import LOWER, U64, grams, mix, spread, utf8, word_hashes, word_spans
-from carelake.llm.packing import bounded
-
-#: Fingerprints have 128 bits in 16 blocks. Two that differ in at most RADIUS bits differ in at most one bit
-#: of some block. Texts with a similarity of 0.8 differ in 19 bits on average, unrelated ones in 64.
-BLOCKS, RADIUS = 16, 31
-_FLIPS = np.append(0, 1 << np.arange(8))
+from carelake.llm.hashing import LOWER, U64, grams, spread, utf8, word_hashes, word_spans
+from carelake.llm.packing import bounded, slices
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,77 +23,63 @@ def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return found[spread(first[:-1], size)], np.append(0, np.cumsum(size))
 
 
-def fingerprints(shingles: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The SimHash of each run of shingles: per bit, what most of its shingles' hashes have; repeated ones weigh more."""
-    out = np.zeros((len(begin), BLOCKS), np.uint8)
-    for a in range(0, len(begin), 2000):
-        own = shingles[spread(begin[a : a + 2000], size[a : a + 2000])]
-        votes = np.unpackbits(np.stack([own, mix(own ^ U64(0x5851F42D4C957F2D))], axis=1).view(np.uint8), axis=1).astype(np.int16) * 2 - 1
-        at = np.cumsum(size[a : a + 2000]) - size[a : a + 2000]
-        out[a : a + 2000] = np.packbits(np.add.reduceat(votes, at, axis=0) > 0, axis=1)
-    return out
-
-
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two lists of shingles, each counted as often as it occurs."""
-    keys, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = np.bincount(place[: len(a)], minlength=len(keys)), np.bincount(place[len(a) :], minlength=len(keys))
-    return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
-
-
 class Items:
-    """A block of benchmark items: their shingles, and the items by each block of their fingerprints."""
+    """A block of benchmark items: how often each has each of its shingles, ordered by shingle."""
 
     def __init__(self, ids: list[int], texts: list[str | None], words: int) -> None:
         shingles, first = _shingles(pa.array(texts, pa.string()), words)
         full = np.flatnonzero(np.diff(first))
-        self.ids, self.begin, self.size = np.array(ids, np.int64)[full], first[:-1][full], np.diff(first)[full]
-        self.shingles, self.longest = shingles, int(self.size.max(initial=0))
-        self.order = np.argsort(shingles, kind="stable")
-        self.seeds = shingles[self.order]
-        self.item = np.repeat(np.arange(len(full)), self.size)
+        self.ids, self.size = np.array(ids, np.int64)[full], np.diff(first)[full]
+        item = np.repeat(np.arange(len(full)), self.size)
+        order = np.lexsort((item, shingles))
+        shingles, item = shingles[order], item[order]
+        new = np.ones(len(item), bool)
+        new[1:] = (shingles[1:] != shingles[:-1]) | (item[1:] != item[:-1])
+        self.seeds, self.item = shingles[new], item[new]
+        self.count = np.diff(np.append(np.flatnonzero(new), len(item)))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(shingles & U64(0xFFFFF)).astype(np.int64)] = True
-        self.prints = fingerprints(shingles, self.begin, self.size)
-        near = (self.prints[:, :, None] ^ _FLIPS.astype(np.uint8)).astype(np.int64) + 256 * np.arange(BLOCKS)[:, None]
-        by = np.argsort(near.reshape(-1), kind="stable")
-        self.near = by // (BLOCKS * len(_FLIPS))
-        self.slots = np.searchsorted(near.reshape(-1)[by], np.arange(256 * BLOCKS + 1))
 
-    def windows(self, shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, begin and size of windows as long as an item, laid where a text has a shingle of that item.
+    def matches(self, shingles: np.ndarray, first: np.ndarray, percent: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and weighted Jaccard similarity of the windows that reach ``percent``.
 
-        Elsewhere the similarity is 0. A text shorter than the item is one window.
+        A window is as long as the item, or the whole text if that is shorter. Moving a window on to the next
+        shingle that the item has never loses one they share, so only windows that begin there, or end with the
+        text, are compared; the best one is always among them.
         """
         hit = np.flatnonzero(self.maybe[(shingles & U64(0xFFFFF)).astype(np.int64)])
         low, high = (np.searchsorted(self.seeds, shingles[hit], side) for side in ("left", "right"))
-        seed = self.order[spread(low, high - low)]
-        at = np.repeat(hit, high - low)
-        text = np.searchsorted(first, at, side="right") - 1
-        item = self.item[seed]
+        seed, at = spread(low, high - low), np.repeat(hit, high - low)
+        order = np.argsort(self.item[seed], kind="stable")
+        seed, at = seed[order], at[order]
+        item, text = self.item[seed], np.searchsorted(first, at, side="right") - 1
         size = np.minimum(self.size[item], np.diff(first)[text])
-        begin = np.clip(at - (seed - self.begin[item]), first[text], first[text + 1] - size)
-        found = np.unique(np.stack([text, begin, size], axis=1), axis=0) if len(at) else np.zeros((0, 3), np.int64)
-        return found[:, 0], found[:, 1], found[:, 2]
-
-    def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a window and an item whose fingerprints differ in at most RADIUS bits."""
-        windows, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for a in range(0, len(prints), 2000):
-            slot = prints[a : a + 2000].astype(np.int64) + 256 * np.arange(BLOCKS)
-            count = (self.slots[slot + 1] - self.slots[slot]).ravel()
-            pair = np.repeat(np.arange(len(slot)), count.reshape(slot.shape).sum(1)) * len(self.ids) + self.near[spread(self.slots[slot].ravel(), count)]
-            window, item = np.divmod(np.unique(pair), len(self.ids))
-            close = np.bitwise_count(prints[a + window] ^ self.prints[item]).sum(1) <= RADIUS
-            windows.append(a + window[close])
-            items.append(item[close])
-        return np.concatenate(windows), np.concatenate(items)
+        begin = np.minimum(at, first[text + 1] - size)
+        place, window = item * len(shingles) + at, item * len(shingles) + begin
+        start, end = np.searchsorted(place, window), np.searchsorted(place, window + size)
+        fresh = np.ones(len(at), bool)
+        # A window that loses and gains the same shingle equals the one before it.
+        same = (window[1:] == window[:-1] + 1) & (text[1:] == text[:-1]) & (shingles[begin[1:] - 1] == shingles[(begin + size)[1:] - 1])
+        fresh[1:] = (window[1:] != window[:-1]) & ~same
+        both = size + self.size[item]
+        least = percent / (100 + percent) * both - 1e-6
+        likely = np.flatnonzero(fresh & (end - start >= least))
+        share = np.zeros(len(likely))
+        length = (end - start)[likely]
+        _, parts = slices((np.cumsum(length) - length) >> 21)
+        for a, b in zip(parts[:-1], parts[1:], strict=True):
+            own = np.repeat(np.arange(b - a), length[a:b]) * len(self.seeds) + seed[spread(start[likely[a:b]], length[a:b])]
+            own, count = np.unique(own, return_counts=True)
+            common = np.bincount(own // len(self.seeds), np.minimum(count, self.count[own % len(self.seeds)]), b - a)
+            share[a:b] = common / (both[likely[a:b]] - common)
+        good = np.round(share * 100, 9) >= percent
+        return text[likely[good]], item[likely[good]], share[good]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", words: int = 5, percent: int = 80, item_rows: int = 20_000) -> DataFrame:
     """The documents that contain a benchmark item: id, item_id and the best window's similarity, once for each pair.
 
-    A window of a document matches an item if their lists of ``words``-word shingles have a weighted Jaccard
+    A window as long as an item matches it if their lists of ``words``-word shingles have a weighted Jaccard
     similarity of ``percent`` or more. A-Z are lower-cased. Items and documents with fewer words, null texts and
     items with a null id match nothing. Equal items are reported each; rows that share an id are one document.
 
@@ -116,12 +97,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
         def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, "text"):
                 shingles, first = _shingles(batch["text"], words)
-                text, begin, size = index.windows(shingles, first)
-                window, item = index.candidates(fingerprints(shingles, begin, size))
-                score = [similarity(shingles[begin[w] : begin[w] + size[w]], index.shingles[index.begin[i] : index.begin[i] + index.size[i]]) for w, i in zip(window, item, strict=True)]
-                yield pa.record_batch({"id": batch["id"].take(pa.array(text[window])), "item_id": index.ids[item], "similarity": pa.array(score, pa.float64())})
+                text, item, score = index.matches(shingles, first, percent)
+                yield pa.record_batch({"id": batch["id"].take(pa.array(text)), "item_id": index.ids[item], "similarity": score})
 
         return rows.mapInArrow(step, "id long, item_id long, similarity double")
 
-    found = reduce(DataFrame.union, map(found_in, range(blocks))).where(F.round(F.col("similarity") * 100, 9) >= percent)
+    found = reduce(DataFrame.union, map(found_in, range(blocks)))
     return found.groupBy(F.col("id").alias(id_column), F.col("item_id").alias(item_column)).agg(F.max("similarity").alias("similarity"))

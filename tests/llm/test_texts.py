@@ -13,7 +13,7 @@ import sentencepiece
 
 from carelake.llm import quality
 from carelake.llm.chat import conversation_digests, format_turns
-from carelake.llm.decontamination import Items, contaminated, fingerprints
+from carelake.llm.decontamination import Items, _shingles, contaminated
 from carelake.llm.jobs import piece_model
 from carelake.llm.language_id import learn_prototypes, predict_language
 from carelake.llm.pieces import decode, decode_texts, encode, encode_texts, vocabulary
@@ -121,11 +121,29 @@ def test_benchmark_leaks(spark):
         assert {k for k, s in out.items() if s < 1} == {(i, i % 30) for i in range(1, 60, 3)}
 
 
-def test_all_fingerprints_within_the_radius_are_candidates():
-    index = Items([7], ["a b c d e f g h i j"], 5)
-    r = np.random.RandomState(0)
-    for flips in range(32):
-        bits = np.unpackbits(index.prints[0])
-        bits[r.permutation(128)[:flips]] ^= 1
-        assert index.candidates(np.packbits(bits)[None])[1].tolist() == [0]
-    assert fingerprints(index.shingles, index.begin, index.size).shape == (1, 16)
+def test_passages_with_changed_filler_are_leaks(spark):
+    # Made-up item that ends in a row of dashes, which the document has in another form: 14 of 130 shingles differ.
+    words = [f"w{i}" for i in range(120)]
+    item = spark.createDataFrame([(7, " ".join(words + ["-"] * 14))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(["x", *words, *["="] * 14, "y"])), (2, "- " * 90)], DOCS)
+    assert [tuple(x) for x in contaminated(docs, item).collect()] == [(1, 7, 116 / 144)]
+
+
+def test_every_window_that_is_similar_enough_is_found():
+    r = random.Random(3)
+    # Few different words, so that shingles repeat within items and texts.
+    line = lambda low, high: " ".join(r.choice("aab") for _ in range(r.randint(low, high)))
+    items, texts = [line(0, 14) for _ in range(40)], [line(0, 40) for _ in range(60)] + ["a " * 50, "", None]
+    (own, begin), (other, first) = _shingles(pa.array(items), 3), _shingles(pa.array(texts), 3)
+    want = {}
+    for i, t in ((i, t) for i in range(len(items)) for t in range(len(texts))):
+        a, b = Counter(own[begin[i] : begin[i + 1]].tolist()), other[first[t] : first[t + 1]].tolist()
+        size = min(a.total(), len(b))
+        best = max((a & c).total() / (a | c).total() for k in range(len(b) - size + 1) for c in [Counter(b[k : k + size])]) if size else 0
+        if best >= 0.8:
+            want[t, i] = best
+    index, got = Items(list(range(len(items))), items, 3), {}
+    for t, i, share in zip(*index.matches(other, first, 80), strict=True):
+        key = int(t), int(index.ids[i])
+        got[key] = max(got.get(key, 0), share)
+    assert got == want and len(want) > 100 and min(want.values()) == 0.8
