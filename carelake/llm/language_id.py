@@ -94,12 +94,15 @@ def _sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_prototypes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", sample_rows: int = 20_000) -> dict[str, np.ndarray]:
     """One unit vector per language: the bundle of its labelled texts.
 
-    About ``sample_rows`` labelled rows, picked by the hash of their ids, are enough to learn from; with fewer,
-    all are used. Tasks send one vector for each language; the result has ``DIMENSIONS`` numbers for each.
+    Of each language about ``sample_rows`` labelled rows, picked by the hash of their ids, are enough to learn
+    from; of a language with fewer, all are used, however many rows the others have. Tasks send one vector for
+    each language; the result has ``DIMENSIONS`` numbers for each. The label "und" counts as none.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null")
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "lang")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(F.col("lang") != UNKNOWN)
+    rows = rows.withColumn("pick", F.pmod(F.xxhash64("id"), F.lit(1 << 40)))
+    # Ids that are all null or equal have one hash: the lowest is always taken, so that no language is left out.
+    shares = rows.groupBy("lang").agg(F.greatest(F.min("pick"), (F.lit(float(sample_rows << 40)) / F.count("*")).cast("long")).alias("last"))
+    rows = rows.join(F.broadcast(shares), "lang").where("pick <= last").select("text", "lang")
     sums = rows.mapInArrow(_sum, "lang string, place long, value double").groupBy("lang", "place").agg(F.sum("value").alias("value"))
     found: dict[str, np.ndarray] = {}
     for lang, place, value in sums.orderBy("lang", "place").toLocalIterator():
@@ -110,7 +113,7 @@ def learn_prototypes(docs: DataFrame, id_column: str = "doc_id", text_column: st
 def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_column: str = "text") -> DataFrame:
     """Add lang_pred, the language whose prototype has the highest cosine with the text's bundle, and score, that cosine.
 
-    A text that is null or has no letter gets "und" and 0, as does every text if no language was learned.
+    A text that is null or has no letter gets "und" and 0. If no language was learned, any other text gets null and 0.
     The text is read whole; no other column has any influence. Columns named lang_pred or score are replaced.
     """
     names, matrix = list(prototypes), np.array(list(prototypes.values())).reshape(-1, DIMENSIONS)
@@ -120,10 +123,9 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_co
         for batch in bounded(batches, "text"):
             langs, scores = [], []
             for vector in profiles.bundles(batch["text"].to_pylist()):
-                vector = vector if names else None
-                cosines = matrix @ vector / np.linalg.norm(vector) if vector is not None else np.zeros(1)
+                cosines = matrix @ vector / np.linalg.norm(vector) if names and vector is not None else np.zeros(1)
                 best = int(np.argmax(cosines))
-                langs.append(names[best] if vector is not None else UNKNOWN)
+                langs.append(UNKNOWN if vector is None else names[best] if names else None)
                 scores.append(float(min(max(cosines[best], 0.0), 1.0)))
             yield pa.record_batch({"row": batch["row"], "lang_pred": pa.array(langs, pa.string()), "score": pa.array(scores, pa.float64())})
 

@@ -76,6 +76,12 @@ def test_language_of_held_out_texts(spark):
     assert {(x.lang_pred, x.score) for x in out if x.doc_id >= 900} == {("und", 0.0)}
 
 
+def test_rare_languages_are_learned_beside_frequent_ones(spark):
+    rows = [(i, "the thing and the other", "en") for i in range(2000)] + [(i, "日本語 の 本", "ja") for i in range(2000, 2003)]
+    rows += [(None, "und das ist ein", "de")] * 50 + [(1, "no language", "und")]
+    assert set(learn_prototypes(spark.createDataFrame(rows, f"{DOCS}, lang string"), sample_rows=10)) == {"en", "ja", "de"}
+
+
 def test_lists_hold_from_and_to_their_days(spark):
     day = dt.date
     entries = [("Bad.example", "spam", day(2024, 2, 1), True), ("bad.example", "spam", day(2024, 3, 1), False), ("bad.example", None, day(2024, 2, 10), True), (None, "spam", day(2024, 1, 1), True)]
