@@ -17,9 +17,12 @@ from carelake.session import shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (no text or no letters); fill in a missing ``lang``."""
-    found = predict_language(docs, learn_prototypes(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without text or letters; ``lang`` becomes the language that the text is in.
+
+    Without any labelled document no language can be learned: all texts with letters stay as they are.
+    """
+    found = predict_language(docs, learn_prototypes(docs)).where(~F.col("lang_pred").eqNullSafe(UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang_pred", "lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,6 +66,16 @@ def test_benchmarks_captures_and_conversations(spark):
     assert conversation_digests(format_turns(turns.limit(0))).count() == 0
 
 
+def test_language_stage_with_and_without_labels(spark):
+    # Made-up texts: the last English one is labelled as Japanese, some have no letters.
+    texts = ["the thing and the other"] * 5 + ["日本語 の 本"] * 5 + ["the other thing", "12 34", None]
+    labels = ["en"] * 5 + ["ja"] * 5 + ["ja", "en", "en"]
+    stage = lambda langs: {x.doc_id: x.lang for x in corpus_pipeline.identify_language(
+        spark, spark.createDataFrame([(i, t, x, "web", 0) for i, (t, x) in enumerate(zip(texts, langs, strict=True))], DOCS), "").collect()}
+    assert stage(labels) == dict(enumerate(["en"] * 5 + ["ja"] * 5 + ["en"]))
+    assert stage([None] * 13) == dict.fromkeys(range(11))
+
+
 @needs_model
 def test_stages_keep_clean_documents(spark, tmp_path):
     # Made-up texts: two copies, one with a benchmark item, one without letters, and clean ones.
