@@ -7,6 +7,8 @@ dashboard's default parameters (as-of time, date range, search text, page).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.plans import (approx, changes, clinical, enrolment, export, followup, households, integrity, metrics, return_model,
@@ -239,7 +241,12 @@ def clinical_timeline(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clinical_history_export(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
-    return clinical.clinical_history_export(load_tables(spark, path), as_of)
+    """Write all histories to a new folder and return the headers read back from it; the consultations lie
+    beside them in ``timeline``."""
+    t = load_tables(spark, path)
+    out = f"{work_dir(spark, 'clinical_history_export', path)}/{uuid.uuid4()}"
+    headers = clinical.write_clinical_histories(t, out, as_of)["headers"]
+    return spark.read.schema(clinical.clinical_history_export(t, as_of).schema).json(headers)
 
 
 # Integrity, snapshots and lifecycle

@@ -171,16 +171,16 @@ def clinical_history_export(t: Tables, as_of: AsOf = AS_OF) -> DataFrame:
         "dependent_id",
         F.struct(*[F.col(c) for c in header.columns]).alias("header"),
         F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
-        F.concat(F.lit("historia-clinica-"), text.slug("name"), F.lit(".json")).alias("file_name"),
+        F.concat(F.lit("historia-clinica-"), text.slug("name"), F.lit("-"), F.col("dependent_id"), F.lit(".json")).alias("file_name"),
     )
 
 
 def write_clinical_histories(t: Tables, out: str, as_of: AsOf = AS_OF) -> dict[str, str]:
     """Write every child's history as JSON lines: headers, and the timeline sorted by child and
-    number so one child's entries are contiguous. Returns the two folders."""
+    number so one child's entries are contiguous. Returns the two folders, which must not exist yet."""
     out = out.rstrip("/")
     paths = {"headers": f"{out}/headers", "timeline": f"{out}/timeline"}
-    clinical_history_export(t, as_of).write.mode("overwrite").json(paths["headers"])
+    clinical_history_export(t, as_of).write.json(paths["headers"])
     (clinical_timeline(t).repartitionByRange("dependent_id").sortWithinPartitions("dependent_id", "number")
-     .write.mode("overwrite").json(paths["timeline"]))
+     .write.json(paths["timeline"]))
     return paths

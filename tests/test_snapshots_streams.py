@@ -143,6 +143,18 @@ def test_clinical_histories_are_written_flat(spark):
     assert total == per_child
 
 
+def test_clinical_history_job_exports_the_consultations(spark):
+    from carelake import jobs
+    from carelake.plans import clinical
+    t = load_tables(spark, data_dir("sf0.001"))
+    headers = jobs.clinical_history_export(spark, data_dir("sf0.001"))
+    assert_same_rows(headers.collect(), clinical.clinical_history_export(t).collect())
+    timeline = spark.read.json(headers.inputFiles()[0].rsplit("/", 2)[0] + "/timeline")
+    assert timeline.count() == clinical.clinical_timeline(t).count() > 0
+    names = [r["file_name"] for r in headers.collect()]
+    assert None not in names and len(set(names)) == len(names)
+
+
 def test_compacted_log_reads_the_same(spark):
     root = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="compact-")
