@@ -13,11 +13,15 @@ from carelake.llm.byte_dedup import remove_repeated_bytes
 from carelake.llm.decontamination import contaminated
 from carelake.llm.language_id import held_out, learn_prototypes, predict_language
 from carelake.llm.near_dedup import near_duplicates
+from carelake.llm.phrases import collocations
 from carelake.llm.pieces import decode_texts, encode_texts
 from carelake.llm.sharding import shard_rows
+from carelake.llm.token_counts import count_tokens, longest_within, n_tokens
 from carelake.llm.word_dedup import remove_repeated_passages
 
 SHARDS = 16
+#: Tokens that a training example may have.
+CONTEXT = 2048
 
 
 def documents(spark: SparkSession, path: str, *columns: str) -> DataFrame:
@@ -29,6 +33,11 @@ def piece_model(folder: str | None = None) -> bytes:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
 
 
+def word_tokenizer(folder: str | None = None) -> bytes:
+    """The tokenizer file for words in ``folder``, by default that named by TOKENIZER_DIR."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_bytes()
+
+
 def byte_dedup(spark: SparkSession, path: str) -> DataFrame:
     """Per document, what is left without 50-byte strings that earlier documents have."""
     out = remove_repeated_bytes(documents(spark, path))
@@ -74,3 +83,15 @@ def passage_dedup(spark: SparkSession, path: str) -> DataFrame:
 def decontamination(spark: SparkSession, path: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how similar the passage is."""
     return contaminated(documents(spark, path), spark.read.parquet(f"{path}/benchmark.parquet"))
+
+
+def phrases(spark: SparkSession, path: str) -> DataFrame:
+    """Per language, the 2,000 phrases whose words stick together most."""
+    return collocations(spark.read.parquet(f"{path}/documents.parquet"))
+
+
+def token_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per document, its number of tokens, whether that is too many, and how many characters would fit."""
+    counted = count_tokens(documents(spark, path), word_tokenizer())
+    total = n_tokens(F.col("counts"))
+    return counted.select("doc_id", "n_bytes", total.alias("n_tokens"), (total > CONTEXT).alias("over_limit"), longest_within(F.col("counts"), CONTEXT).alias("n_chars_within"))
