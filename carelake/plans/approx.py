@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import dates
+from carelake.functions import dates, numbers
 from carelake.functions.dates import AsOf
 from carelake.operators.relational import attach
 from carelake.sources.tables import Tables
@@ -25,18 +25,13 @@ def distinct_estimate(c: str) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), SKETCH_BITS)).cast("bigint")
 
 
-def _share(num: Column, den: Column) -> Column:
-    """num / den * 100, unrounded; 0.0 when den is 0."""
-    return F.coalesce(F.when(den != 0, num.cast("double") / den.cast("double") * 100.0), F.lit(0.0))
-
-
 def active_accounts_approx(t: Tables, as_of: AsOf = AS_OF) -> DataFrame:
     """Estimated guardians with a session in the last 30 days, and their share of all accounts."""
     since = dates.as_of_ts(as_of) - F.expr("INTERVAL 30 DAYS")
     recent = t.chat_sessions.filter(F.col("opened_at") >= since)
     out = attach(recent.agg(distinct_estimate("guardian_id").alias("active_guardians")), t.guardians.agg(F.count("*").alias("accounts")))
     return out.select("active_guardians", "accounts",
-                      _share(F.col("active_guardians"), F.col("accounts")).alias("active_account_rate"))
+                      numbers.pct(F.col("active_guardians"), F.col("accounts")).alias("active_account_rate"))
 
 
 def confirmed_payers_approx(t: Tables) -> DataFrame:
@@ -44,4 +39,4 @@ def confirmed_payers_approx(t: Tables) -> DataFrame:
     paid = t.payments.filter(F.col("status") == "confirmed")
     out = attach(paid.agg(distinct_estimate("user_id").alias("payers")), t.users.agg(F.count("*").alias("users")))
     return out.select("payers", "users",
-                      _share(F.col("payers"), F.col("users")).alias("premium_conversion"))
+                      numbers.pct(F.col("payers"), F.col("users")).alias("premium_conversion"))

@@ -2,7 +2,7 @@
 
 Same shape as ``carelake.plans.changes``: validate every request first,
 return the new tables, the rejects and one outcome row per request.
-Uniqueness inside a batch goes to the first request by seq; uniqueness against
+Within a batch, requests are decided as if they came one after another; uniqueness against
 the table is an anti-join on the normalised value.
 """
 
@@ -61,6 +61,27 @@ def replace_affiliations(t: Tables, rows: DataFrame) -> ChangeResult:
                         rejects_of(outcomes, detail=F.lit("unknown user or centre")), outcomes)
 
 
+def refused_claims(claims: DataFrame) -> DataFrame:
+    """Requests (``seq``) that can't have all they claim, if requests are decided one after another.
+
+    ``claims``: seq, value, owner. A request is refused if an earlier accepted one gave one of its values to another
+    owner; what a refused request claims stays free. All requests that come first for each of their values are
+    accepted at once, those that clash with them are refused, and the rest goes into the next round."""
+    wanted = claims.filter("value is not null").distinct()
+    contested = wanted.groupBy("value").agg(F.count_distinct("owner").alias("_owners")).filter("_owners > 1").select("value")
+    left = stable(wanted.join(contested, "value", "left_semi"))
+    refused = left.select("seq").limit(0)
+    while not left.isEmpty():
+        firsts = left.groupBy("value").agg(F.min("seq").alias("_first"))
+        ready = left.join(firsts, "value").groupBy("seq").agg(F.bool_and(F.col("seq") == F.col("_first")).alias("_ready")).filter("_ready")
+        accepted = stable(left.join(ready.select("seq"), "seq", "left_semi"))
+        given = accepted.select("value", F.col("owner").alias("_holder"))
+        losers = stable(left.join(given, "value").filter("_holder <> owner").select("seq").distinct())
+        refused = refused.union(losers)
+        left = stable(left.join(accepted.select("seq").union(losers), "seq", "left_anti"))
+    return refused
+
+
 def _phone_digits(c: Column) -> Column:
     return text.digits_only(c)
 
@@ -71,7 +92,7 @@ def ingest_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, batch_id: str
     'dash-' + 12 id characters; active with dashboard access unless told otherwise. Doctors
     get a doctor row (licence '' by default). No credential is created. Centres, when
     given, are linked as with ``replace_affiliations``; an unknown one makes the request invalid.
-    Of valid requests with one email or phone the first wins; invalid ones don't count."""
+    Valid requests are decided one after another: a refused one leaves its email and phone to later ones."""
     ts = dates.as_of_ts(as_of)
     r = rows.select(
         "seq",
@@ -97,12 +118,10 @@ def ingest_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, batch_id: str
                                     | F.coalesce(F.col("email") == "", F.lit(True)) | F.col("_lost"), "invalid")
                      .when(F.col("_email_taken").isNotNull() | (has_phone & F.col("_phone_taken").isNotNull()), "conflict"))
     r = stable(r)
-    first_email = r.filter("_pre is null").groupBy("email").agg(F.min("seq").alias("_first_email"))
-    r = r.join(first_email, "email", "left")
-    r = r.withColumn("_pre", F.when(F.col("seq") != F.col("_first_email"), F.coalesce("_pre", F.lit("conflict"))).otherwise(F.col("_pre")))
-    first_phone = r.filter(F.col("_pre").isNull() & has_phone).groupBy("_digits").agg(F.min("seq").alias("_first_phone"))
-    r = r.join(first_phone, "_digits", "left")
-    r = stable(r.withColumn("outcome", F.coalesce("_pre", F.when(F.col("seq") != F.col("_first_phone"), "conflict"), F.lit("accepted"))))
+    contacts = F.explode(F.array(F.concat(F.lit("mail "), "email"), F.when(has_phone, F.concat(F.lit("phone "), "_digits"))))
+    late = refused_claims(r.filter("_pre is null").select("seq", contacts.alias("value"), F.col("seq").alias("owner")))
+    r = flag_join(r, "seq", late, "seq", "_late")
+    r = stable(r.withColumn("outcome", F.coalesce("_pre", F.when(F.col("_late"), "conflict"), F.lit("accepted"))))
     phone = F.when(has_phone, F.col("_digits")).otherwise(
         F.concat(F.lit("dash-"), F.substring(F.regexp_replace("user_id", "-", ""), 1, 12)))
     ok = r.filter(F.col("outcome") == "accepted").withColumn("phone_number", phone)
@@ -133,7 +152,7 @@ def patch_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, self_service: b
     (mirrored to an existing doctor row only), centers. ``self_service`` allows only a
     non-blank name, an email with '@' and a dot after it, a phone (ignored when it has no
     digits) and centres. Emails and phones must differ from those of other users and, within the
-    batch, from those that an earlier valid request gives someone else. An unknown centre is invalid.
+    batch, from those that an earlier accepted request gives someone else. An unknown centre is invalid.
     Demoting, deactivating or locking out goes through ``guard_admin_changes``; one may demote
     oneself, but not deactivate or lock oneself out."""
     ts = dates.as_of_ts(as_of)
@@ -178,12 +197,22 @@ def patch_staff(t: Tables, rows: DataFrame, as_of: AsOf = AS_OF, self_service: b
     pre = (F.when(F.col("_role").isNull(), "not_found").when(bad, "invalid").when(F.col("_clash"), "conflict"))
     # Later steps read the judged requests several times; kept as files, they are judged once.
     r = stable(r.withColumn("_pre", pre))
-    valid = asked.join(r.filter("_pre is null").select("seq"), "seq", "left_semi")
-    winners = valid.groupBy("contact").agg(F.min_by("owner", "seq").alias("holder"))
-    late = valid.join(winners, "contact").filter("holder <> owner").select("seq").distinct()
-    r = stable(flag_join(r, "seq", late, "seq", "_late").withColumn("_pre", F.coalesce("_pre", F.when(F.col("_late"), "conflict"))))
-    guarded = guard_admin_changes(t, r.filter(F.col("_pre").isNull() & F.col("removes_access"))
-                                  .select("seq", "user_id", F.when(shuts_out, F.col("actor_id")).alias("actor_id"), "removes_access"))
+    own = F.coalesce(shuts_out & (F.col("user_id") == F.col("actor_id")), F.lit(False))
+    claims = stable(asked.withColumnRenamed("contact", "value").join(r.filter(F.col("_pre").isNull() & ~own).select("seq", "removes_access"), "seq"))
+    removals = r.filter(F.col("_pre").isNull() & F.col("removes_access")).select(
+        "seq", "user_id", F.when(shuts_out, F.col("actor_id")).alias("actor_id"), "removes_access")
+    while True:
+        late = refused_claims(claims.select("seq", "value", "owner"))
+        guarded = stable(guard_admin_changes(t, removals.join(late, "seq", "left_anti")))
+        # What the guard refuses leaves its contacts to others. That may change later decisions, so the first one
+        # counts; for the same administrator all further ones are refused too.
+        lost = guarded.filter("outcome <> 'accepted'").join(claims, "seq", "left_semi").agg(F.min_by(F.struct("seq", "user_id"), "seq").alias("x")).first().x
+        if lost is None:
+            break
+        claims = stable(claims.filter(~(F.col("removes_access") & (F.col("owner") == lost.user_id) & (F.col("seq") >= lost.seq))))
+    given = claims.join(late, "seq", "left_anti").select(F.col("value").alias("contact"), F.col("owner").alias("holder"), F.col("seq").alias("_since"))
+    late = asked.join(given, "contact").filter("holder <> owner and _since < seq").select("seq").distinct()
+    r = flag_join(r, "seq", late, "seq", "_late").withColumn("_pre", F.coalesce("_pre", F.when(F.col("_late"), "conflict")))
     r = r.join(guarded.select("seq", F.col("outcome").alias("_guard")), "seq", "left")
     r = stable(r.withColumn("outcome", F.coalesce("_pre", "_guard", F.lit("accepted"))))
     fields = ["full_name", "email", "phone", "role", "status", "id_number", "dashboard_access", "license_id", "specialty"]

@@ -1,39 +1,21 @@
-"""Text expressions agree with plain Python definitions on generated strings."""
-
-import re
-
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
+"""Text expressions on strings with accents, emoji and odd white space, with results worked out by hand."""
 
 from carelake.functions import text
 
-# Letters, accents, digits, punctuation, emoji and assorted white space.
-ALPHABET = st.sampled_from(list("abcXYZáéñÜ019_ .,;!¿?-\t\n\u00a0\U0001F44B"))
-TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=40)
-
-
-def py_trim(s: str, n: int) -> str:
-    s = " ".join(s.split())
-    return s if len(s) <= n else s[:n].rsplit(" ", 1)[0] + "…"
-
-
-def py_words(s: str) -> list[str]:
-    return [w for w in re.sub(r"[^\w ]+", " ", s.lower()).split() if w]
-
-
-def py_split(s: str) -> list[str]:
-    return [x.strip() for x in s.split(";") if x.strip()]
-
-
-@settings(max_examples=15, deadline=None)
-@given(TEXTS)
-def test_text_expressions_match_python(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = df.select(text.ustrip("v").alias("s"), text.trim_to("v", 12).alias("t"), text.words("v").alias("w"),
-                    text.split_list("v").alias("l")).collect()
-    for v, r in zip(values, got):
-        assert r["s"] == v.strip()
-        assert r["t"] == py_trim(v, 12)
-        assert r["w"] == py_words(v)
-        assert r["l"] == py_split(v)
+CASES = [
+    # value, stripped, cut to 12 characters, words, list items
+    ("", "", "", [], []),
+    (" \t\u00a0\n", "", "", [], []),
+    ("fiebre", "fiebre", "fiebre", ["fiebre"], ["fiebre"]),
+    ("  Niño\u00a0 con\ttos ", "Niño\u00a0 con\ttos", "Niño con tos", ["niño", "con", "tos"], ["Niño\u00a0 con\ttos"]),
+    ("fiebre alta y tos", "fiebre alta y tos", "fiebre alta…", ["fiebre", "alta", "y", "tos"], ["fiebre alta y tos"]),
+    ("deshidratación", "deshidratación", "deshidrataci…", ["deshidratación"], ["deshidratación"]),
+    ("¿Qué?;; asma ;\U0001F44B", "¿Qué?;; asma ;\U0001F44B", "¿Qué?;;…", ["qué", "asma"], ["¿Qué?", "asma", "\U0001F44B"]),
+    ("a_1-b.C", "a_1-b.C", "a_1-b.C", ["a_1", "b", "c"], ["a_1-b.C"]),
+]
+
+
+def test_text_expressions(spark):
+    df = spark.createDataFrame([(i, x[0]) for i, x in enumerate(CASES)], "i int, v string")
+    got = df.select("i", text.ustrip("v"), text.trim_to("v", 12), text.words("v"), text.split_list("v")).collect()
+    assert {x[0]: tuple(x)[1:] for x in got} == {i: x[1:] for i, x in enumerate(CASES)}
