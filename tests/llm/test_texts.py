@@ -13,7 +13,7 @@ import sentencepiece
 
 from carelake.llm import quality
 from carelake.llm.chat import conversation_digests, format_turns
-from carelake.llm.decontamination import Items, _shingles, contaminated
+from carelake.llm.decontamination import contaminated
 from carelake.llm.jobs import piece_model
 from carelake.llm.language_id import learn_prototypes, predict_language
 from carelake.llm.pieces import decode, decode_texts, encode, encode_texts, vocabulary
@@ -135,21 +135,46 @@ def test_passages_with_changed_filler_are_leaks(spark):
     assert [tuple(x) for x in contaminated(docs, item).collect()] == [(1, 7, 116 / 144)]
 
 
-def test_every_window_that_is_similar_enough_is_found():
+def test_nearly_every_similar_window_is_found(spark):
+    # Made-up items with and without repeated filler; texts hold them with as many words changed as the threshold allows, or with other filler.
     r = random.Random(3)
-    # Few different words, so that shingles repeat within items and texts.
-    line = lambda low, high: " ".join(r.choice("aab") for _ in range(r.randint(low, high)))
-    items, texts = [line(0, 14) for _ in range(40)], [line(0, 40) for _ in range(60)] + ["a " * 50, "", None]
-    (own, begin), (other, first) = _shingles(pa.array(items), 3), _shingles(pa.array(texts), 3)
-    want = {}
-    for i, t in ((i, t) for i in range(len(items)) for t in range(len(texts))):
-        a, b = Counter(own[begin[i] : begin[i + 1]].tolist()), other[first[t] : first[t + 1]].tolist()
-        size = min(a.total(), len(b))
-        best = max((a & c).total() / (a | c).total() for k in range(len(b) - size + 1) for c in [Counter(b[k : k + size])]) if size else 0
-        if best >= 0.8:
-            want[t, i] = best
-    index, got = Items(list(range(len(items))), items, 3), {}
-    for t, i, share in zip(*index.matches(other, first, 80), strict=True):
-        key = int(t), int(index.ids[i])
-        got[key] = max(got.get(key, 0), share)
-    assert got == want and len(want) > 100 and min(want.values()) == 0.8
+    word = lambda: f"w{r.randrange(3000)}"
+    def line(low, high):
+        out = [word() for _ in range(r.randint(low, high))]
+        at = r.randint(0, len(out))
+        return out[:at] + r.choice([[], ["-"] * r.randint(5, 20), ["so", "on"] * r.randint(3, 9)]) + out[at:]
+
+    items, texts = [line(12, 90) for _ in range(150)], []
+    for i in range(400):
+        item = list(items[i % 150])
+        for at in r.sample(range(len(item)), r.choice([0, 1, 1, 2])):
+            item[at] = word()
+        if i % 3 == 0:
+            item = ["=" if w == "-" else w for w in item]
+        item = item[r.choice([0, 0, 1, 3]) :]
+        texts.append(line(0, 60) + item + line(0, 60) if i % 5 else item)
+    count = lambda words: [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+    own, other, want = [count(x) for x in items], [count(x) for x in texts], {}
+    seeds = {}
+    for i, shingles in enumerate(own):
+        for x in shingles:
+            seeds.setdefault(x, set()).add(i)
+    for t, b in enumerate(other):
+        shared = Counter(i for x in b for i in seeds.get(x, ()))
+        for i in [i for i, n in shared.items() if n >= 0.8 * min(len(own[i]), len(b))]:
+            a = Counter(own[i])
+            size = min(a.total(), len(b))
+            best = max((a & c).total() / (a | c).total() for k in range(len(b) - size + 1) for c in [Counter(b[k : k + size])])
+            if best >= 0.8:
+                want[t, i] = best
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], f"{key} long, text string")
+    got = {(x.doc_id, x.item_id): x.similarity for x in contaminated(frame(texts, "doc_id"), frame(items, "item_id"), item_rows=40, part_rows=100).collect()}
+    assert len(want) > 150 and set(got) <= set(want) and len(got) >= 0.99 * len(want)
+    assert all(got[k] <= want[k] + 1e-12 for k in got) and sum(got[k] == pytest.approx(want[k]) for k in got) >= 0.99 * len(got)
+
+
+def test_items_that_share_a_phrase(spark):
+    phrase = " ".join(f"p{i}" for i in range(30))
+    items = spark.range(20000).selectExpr("id item_id", f"concat('{phrase} ', array_join(transform(sequence(1, 30), k -> concat('i', id, 'k', k)), ' ')) text")
+    docs = spark.range(300).selectExpr("id doc_id", f"concat('x{phrase} y ', '{phrase} ', array_join(transform(sequence(1, if(id = 7, 30, 3)), k -> concat('i', id, 'k', k)), ' ')) text")
+    assert [tuple(x) for x in contaminated(docs, items).collect()] == [(7, 7, 1.0)]
