@@ -52,7 +52,8 @@ def near_dedup(spark: SparkSession, path: str) -> DataFrame:
 def quality_rules(spark: SparkSession, path: str) -> DataFrame:
     """Per document, its measurements, failed rules and the verdicts of the base and the current policy."""
     rows = quality.ledger(quality.measure(documents(spark, path)))
-    return rows.select(*rows.columns, (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"))
+    verdicts = (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept")
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *verdicts, "n_lines", "failed")
 
 
 def sharding(spark: SparkSession, path: str) -> DataFrame:

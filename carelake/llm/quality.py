@@ -35,21 +35,17 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     word); n_dup_lines (those equal to an earlier one); n_repeat_words (words in three-word windows that the
     text has twice or more).
 
-    Windows are told apart by a hash whose low bits make room for the position, 64 less log2(words) bits.
-    Sorted, equal windows are neighbours; no text is exploded into rows.
+    Windows are told apart by a 64-bit hash. Sorted by it, equal windows are neighbours; no text is exploded into rows.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     white = r"[ \t-\r]+"
     out = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     out = out.withColumn("words", F.array_remove(F.split("text", white), ""))
     out = out.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t-\r]")))
-    # The low bits of a window's value hold its position, the others its hash.
-    out = out.withColumn("low", F.expr("shiftleft(1L, cast(ceil(log2(size(words) + 2)) as int)) - 1"))
-    out = out.withColumn("high", F.bitwise_not("low"))
-    window = F.transform("words", lambda x, i: F.xxhash64(x, F.get("words", i + 1), F.get("words", i + 2)).bitwiseAND(F.col("high")).bitwiseOR(i.cast("long")))
+    window = F.transform("words", lambda x, i: F.struct(F.xxhash64(x, F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.cast("long").alias("place")))
     out = out.withColumn("windows", F.sort_array(F.slice(window, 1, F.greatest(F.size("words") - 2, F.lit(0)))))
-    twins = F.filter(F.sequence(F.lit(0), F.greatest(F.size("windows") - 2, F.lit(0))), lambda i: F.get("windows", i + 1) <= F.get("windows", i).bitwiseOR(F.col("low")))
-    places = F.flatten(F.transform(twins, lambda i: F.array(*[F.get("windows", k).bitwiseAND(F.col("low")) for k in (i, i + 1)])))
+    twins = F.filter(F.sequence(F.lit(0), F.greatest(F.size("windows") - 2, F.lit(0))), lambda i: F.get("windows", i + 1)["hash"] == F.get("windows", i)["hash"])
+    places = F.flatten(F.transform(twins, lambda i: F.array(*[F.get("windows", k)["place"] for k in (i, i + 1)])))
     out = out.withColumn("repeated", F.sort_array(F.array_distinct(places)))
     covered = F.transform("repeated", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("repeated", i + 1) - x, F.lit(3).cast("long"))))
     return out.select(
