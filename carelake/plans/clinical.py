@@ -131,8 +131,10 @@ def clinical_timeline(t: Tables) -> DataFrame:
     numbered = number_within(s.select("dependent_id", F.col("id").alias("session_id"), "opened_at"), "dependent_id",
                              [F.col("opened_at").asc_nulls_first(), F.col("session_id").asc()])
     s = facts.with_class_name(s, t.classification)
-    reviewers = t.users.select(F.col("id").alias("reviewed_by"), F.col("full_name").alias("reviewer"))
-    s = s.join(reviewers, "reviewed_by", "left")
+    # Few sessions are reviewed: only those meet the users, and the result joins by session like all other facts.
+    users = t.users.select(F.col("id").alias("reviewed_by"), F.col("full_name").alias("reviewer"))
+    reviewers = t.chat_sessions.filter(F.col("reviewed_by").isNotNull()).select("id", "reviewed_by").join(users, "reviewed_by").select("id", "reviewer")
+    s = s.join(reviewers, "id", "left")
     msg = session_message_facts(t.messages).withColumnRenamed("session_id", "id")
     flags = consult_flags(t).select(F.col("session_id").alias("id"), F.col("labels").alias("_flags"))
     s = s.join(msg, "id", "left").join(flags, "id", "left")

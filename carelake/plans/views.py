@@ -184,7 +184,9 @@ def derivation_of(class_name: Column) -> Column:
 
 
 def last_messages(messages: DataFrame) -> DataFrame:
-    """Per session, the latest message (by time, then larger id) and its time."""
+    """Per session, the first 200 characters of the latest message (by time, then larger id) and its time."""
+    # Cut before the aggregate, so that no longer text is shuffled.
+    messages = messages.select("session_id", "id", "created_at", F.substring("content", 1, 200).alias("content"))
     return latest_by(messages, "session_id", ["content", "created_at"], ["created_at", "id"], prefix="last_")
 
 
@@ -222,7 +224,7 @@ def chat_summaries(t: Tables, derivation: str | None = None, insurance_id: int |
         "reviewed_by",
         "reviewed_at",
         F.coalesce("tech_failure", F.lit(False)).alias("tech_failure"),
-        F.coalesce(F.substring("last_content", 1, 200), F.lit("")).alias("last_message"),
+        F.coalesce("last_content", F.lit("")).alias("last_message"),
         F.col("last_created_at").alias("last_message_at"),
         F.col("opened_at").alias("started_at"),
         "closed_at",

@@ -15,8 +15,6 @@ is the latest row per key across the log.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -33,12 +31,8 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     reader = spark.readStream.schema(schemas.ALL_TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(root, name)
-    local = path.removeprefix("file:")
-    if "://" not in path and os.path.isfile(local):
-        # A single-file table: stream its folder, filtered to that file.
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
-    return reader.parquet(path)
+    # A pattern may stand for a single file as well as for a folder, on any file system; a plain path only for a folder.
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")
 
 
 def _log_writer(out: str):

@@ -57,6 +57,15 @@ def test_usage_stream_equals_batch(spark):
     assert_same_rows(again.collect(), got.collect())
 
 
+def test_streams_read_files_and_folders_by_url(spark, tmp_path):
+    """A table may be one file or a folder, and its path may name the file system."""
+    calls = spark.read.parquet(f"{data_dir('sf0.001')}/ai_model_runs.parquet")
+    calls.repartition(2).write.parquet(f"{tmp_path}/ai_model_runs.parquet")
+    want = sorted(map(tuple, streams.usage_by_day_stream(spark, data_dir("sf0.001"), f"{tmp_path}/t0", f"{tmp_path}/c0").collect()))
+    for i, root in enumerate((f"file://{data_dir('sf0.001')}", f"file://{tmp_path}", str(tmp_path)), 1):
+        assert sorted(map(tuple, streams.usage_by_day_stream(spark, root, f"{tmp_path}/t{i}", f"{tmp_path}/c{i}").collect())) == want
+
+
 def test_message_ingest_keeps_one_row_per_id(spark):
     root = data_dir("odd")
     work = tempfile.mkdtemp(prefix="land-")
