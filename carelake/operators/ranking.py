@@ -56,9 +56,11 @@ def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_li
     """Rows ``(page-1)*limit+1 .. page*limit`` of ``order`` with their 1-based position, plus
     ``total`` and ``total_pages`` (ceiling, 0 when empty) of the whole candidate set."""
     page, limit = max(int(page), 1), max(int(page_limit), 1)
-    # Numbering is spread over tasks: a late page is no larger a task than the first.
-    rows = with_position(df, order, name).filter(F.col(name).between((page - 1) * limit + 1, page * limit))
-    totals = df.agg(F.count(F.lit(1)).alias("total"))
+    # Numbering is spread over tasks: a late page is no larger a task than the first. It writes the
+    # candidates down, so counting them doesn't compute them again.
+    numbered = with_position(df, order, name)
+    rows = numbered.filter(F.col(name).between((page - 1) * limit + 1, page * limit))
+    totals = numbered.agg(F.count(F.lit(1)).alias("total"))
     totals = totals.withColumn("total_pages", F.ceil(F.col("total") / F.lit(limit)).cast("bigint"))
     return attach(rows, totals)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.dates import AsOf
+from carelake.operators import facts
+from carelake.operators.ranking import stable
 from carelake.plans import metrics, usage
 from carelake.sources.tables import Tables
 
@@ -21,13 +23,18 @@ AS_OF = metrics.AS_OF
 
 
 def dashboard_metrics(t: Tables, as_of: AsOf = AS_OF) -> dict[str, DataFrame]:
-    """Every usage and dashboard metric, by name."""
+    """Every usage and dashboard metric, by name.
+
+    The two largest tables are read once: the answered sessions and the distinct model runs are
+    written down and shared by the metrics that need them."""
+    answered = stable(facts.answered_sessions(t.messages))
+    runs = stable(usage.distinct_runs(t.ai_model_runs))
     return {
-        "usage_summary": usage.usage_summary(t),
-        "usage_by_day": usage.usage_by_day(t),
-        "usage_by_user": usage.usage_by_user(t),
+        "usage_summary": usage.usage_summary(t, runs),
+        "usage_by_day": usage.usage_by_day(t, runs),
+        "usage_by_user": usage.usage_by_user(t, runs),
         "kpis": metrics.kpis(t, as_of),
-        "summary": metrics.summary(t),
+        "summary": metrics.summary(t, answered),
         "sessions_per_month": metrics.sessions_per_month(t),
         "triage_distribution": metrics.triage_distribution(t),
         "plan_distribution": metrics.plan_distribution(t),
@@ -41,7 +48,7 @@ def dashboard_metrics(t: Tables, as_of: AsOf = AS_OF) -> dict[str, DataFrame]:
         "children_totals": metrics.children_totals(t),
         "children_by_month": metrics.children_by_month(t),
         "children_by_age": metrics.children_by_age(t, as_of),
-        "chat_totals": metrics.chat_totals(t),
+        "chat_totals": metrics.chat_totals(t, answered),
         "chats_by_month": metrics.chats_by_month(t),
         "chats_by_derivation": metrics.chats_by_derivation(t),
         "derivation_curves": metrics.derivation_curves(t),

@@ -1,9 +1,8 @@
 """Key and reference checks, and the ingestion of raw extracts into clean snapshots.
 
 Parquet enforces neither unique keys nor foreign keys, so both are checked
-here with aggregates and anti-joins. Every check is a distributed aggregate:
-duplicate detection counts per key (partial aggregation first), reference
-checks are ``left_anti`` joins against the distinct referenced keys.
+here: one grouped count over the keys of all tables and the columns that
+refer to them finds duplicates, NULL keys and broken references together.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators.ranking import stable
+from carelake.operators.relational import one_row
 from carelake.sources import schemas, snapshot
 from carelake.sources.tables import Tables, read_table
 
@@ -20,121 +21,128 @@ from carelake.sources.tables import Tables, read_table
 KEYED = ["users", "guardians", "dependents", "chat_sessions", "messages", "payments", "ai_model_runs",
          "classification", "subscription_plans", "insurance_companies"]
 
-# (table, column, referenced table, referenced column); NULL references are not checked.
+# (table, column, table whose key it refers to); NULL references are not checked.
 REFERENCES = [
-    ("guardians", "user_id", "users", "id"),
-    ("payments", "user_id", "users", "id"),
-    ("chat_sessions", "reviewed_by", "users", "id"),
-    ("chat_sessions", "guardian_id", "guardians", "id"),
-    ("guardian_dependent", "guardian_id", "guardians", "id"),
-    ("chat_sessions", "dependent_id", "dependents", "id"),
-    ("guardian_dependent", "dependent_id", "dependents", "id"),
-    ("chat_sessions", "classification_id", "classification", "id"),
-    ("messages", "session_id", "chat_sessions", "id"),
-    ("ai_model_runs", "session_id", "chat_sessions", "id"),
-    ("message_flags", "message_id", "messages", "id"),
-    ("payments", "plan_id", "subscription_plans", "id"),
-    ("guardians", "insurance_company_id", "insurance_companies", "id"),
-    ("dependents", "insurance_company_id", "insurance_companies", "id"),
+    ("guardians", "user_id", "users"),
+    ("payments", "user_id", "users"),
+    ("chat_sessions", "reviewed_by", "users"),
+    ("chat_sessions", "guardian_id", "guardians"),
+    ("guardian_dependent", "guardian_id", "guardians"),
+    ("chat_sessions", "dependent_id", "dependents"),
+    ("guardian_dependent", "dependent_id", "dependents"),
+    ("chat_sessions", "classification_id", "classification"),
+    ("messages", "session_id", "chat_sessions"),
+    ("ai_model_runs", "session_id", "chat_sessions"),
+    ("message_flags", "message_id", "messages"),
+    ("payments", "plan_id", "subscription_plans"),
+    ("guardians", "insurance_company_id", "insurance_companies"),
+    ("dependents", "insurance_company_id", "insurance_companies"),
 ]
 
 # Insurer id 0 means "no insurer" and is not a reference.
 NO_REFERENCE = {("guardians", "insurance_company_id"): 0, ("dependents", "insurance_company_id"): 0}
 
 
-def _violations(table: str, column: str, kind: str, df: DataFrame) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                     F.lit(kind).alias("violation"), F.col("value").cast("string").alias("value"),
-                     F.col("rows").cast("bigint").alias("rows"))
-
-
-def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Duplicate and NULL values of ``key`` in ``df``: one grouped count finds both, since the
-    NULL key is its own group. Works on any frame, so change batches can be checked too."""
-    per_key = df.groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    bad = per_key.filter(F.col("value").isNull() | (F.col("rows") > 1))
-    kind = F.when(F.col("value").isNull(), "null_key").otherwise("duplicate_key")
-    return bad.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), kind.alias("violation"),
-                      F.col("value").cast("string").alias("value"), F.col("rows").cast("bigint").alias("rows"))
-
-
-def reference_violations(df: DataFrame, table: str, column: str, parents: DataFrame, parent_column: str,
-                         none_value: object | None = None) -> DataFrame:
-    """Values of ``column`` (NULL and ``none_value`` excepted) with no matching ``parent_column``.
-
-    The child values are counted per value first, so the anti-join sees one row per
-    distinct value however many rows carry it."""
-    child = df.filter(F.col(column).isNotNull())
-    if none_value is not None:
-        child = child.filter(F.col(column) != none_value)
-    keys = parents.select(F.col(parent_column).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-    counted = child.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    broken = counted.join(keys, counted.value == keys._ref, "left_anti")
-    return _violations(table, column, "broken_reference", broken)
+def violations(frames: dict[str, DataFrame], references: list[tuple[str, str, str]]) -> DataFrame:
+    """One row per duplicate key, NULL key or broken reference in ``frames`` (tables by name).
+
+    Every table is read once and yields its key and its references, each tagged with the table whose
+    key it is and with a place: 0 for the key, 1 and up for the columns that refer to it. One count per
+    (table, value) and place then answers everything: a value that occurs at a reference and not at
+    place 0 is broken. Counting starts on the map side, so frequent values are reduced before the shuffle."""
+    places = {name: [(name, schemas.KEYS[name])] for name in frames if name in schemas.KEYS}
+    for table, column, parent in references:
+        places[parent].append((table, column))
+    tagged = []
+    for table, df in frames.items():
+        entries = []
+        for parent, columns in places.items():
+            for place, (owner, column) in enumerate(columns):
+                if owner != table:
+                    continue
+                value = F.col(column)
+                checked = F.lit(True) if place == 0 else value.isNotNull()
+                if (table, column) in NO_REFERENCE:
+                    checked &= value != NO_REFERENCE[table, column]
+                entries.append(F.when(checked, F.struct(F.lit(parent).alias("parent"), F.lit(place).alias("place"),
+                                                        value.cast("string").alias("value"))))
+        if entries:
+            tagged.append(df.select(F.explode(F.array(*entries)).alias("e")).filter("e is not null").select("e.*"))
+    most = max(map(len, places.values()))
+    counts = reduce(DataFrame.unionByName, tagged).groupBy("parent", "value").agg(
+        *[F.count_if(F.col("place") == i).alias(f"_{i}") for i in range(most)])
+    found = []
+    for parent, columns in places.items():
+        for place, (table, column) in enumerate(columns):
+            rows, keys = F.col(f"_{place}"), F.col("_0")
+            if place == 0:
+                kind = F.when((rows > 0) & F.col("value").isNull(), "null_key").when(rows > 1, "duplicate_key")
+            else:
+                kind = F.when((rows > 0) & (keys == 0), "broken_reference")
+            kind = F.when(F.col("parent") == parent, kind)
+            found.append(F.when(kind.isNotNull(), F.struct(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), kind.alias("violation"),
+                F.col("value"), rows.cast("bigint").alias("rows"))))
+    # Values without any fault leave before the list of possible faults is built.
+    return counts.filter("_0 <> 1 or value is null").select(F.explode(F.array(*found)).alias("v")).filter("v is not null").select("v.*")
 
 
 def check_constraints(t: Tables) -> DataFrame:
     """One row per duplicate key, NULL key or broken reference across the domain tables."""
-    out = [key_violations(t.get(table), table, schemas.KEYS[table]) for table in KEYED]
-    for table, column, ref_table, ref_col in REFERENCES:
-        out.append(reference_violations(t.get(table), table, column, t.get(ref_table), ref_col,
-                                        NO_REFERENCE.get((table, column))))
-    return reduce(DataFrame.unionByName, out)
+    names = dict.fromkeys([*KEYED, *(table for table, _, _ in REFERENCES)])
+    return violations({name: t.get(name) for name in names}, REFERENCES)
 
 
-def split_clean(df: DataFrame, key: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reason, per-table counts) of one raw table.
+def split_clean(df: DataFrame, key: str | None) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with their reason) of one raw table.
 
     Keyed tables: exact repeats collapse to one row; a NULL key, or a key shared
     by rows that differ, quarantines every row carrying it. Unkeyed tables pass
     through whole, repeats included.
 
-    One grouped aggregate per key decides both: the smallest and largest whole
-    row of a key are equal exactly when all its rows are copies. ``min``/``max``
-    combine on the map side, so a key carried by a third of the table is
-    reduced before the shuffle, and the clean row is the aggregate itself."""
+    Only keys are counted and shuffled to find those that occur more than once. The
+    rows that carry one are written apart and compared whole: the smallest and the largest row
+    of a key are equal exactly when all its rows are copies. All other rows are clean as they are
+    and move at most once, where there are too many repeated keys to send to every task."""
     if key is None:
-        counts = df.agg(F.count(F.lit(1)).alias("rows_read")).select(
-            "rows_read", F.col("rows_read").alias("rows_written"), F.lit(0).cast("bigint").alias("rows_quarantined"))
-        return df, df.limit(0).withColumn("reason", F.lit(None).cast("string")), counts
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    per_key = df.groupBy(F.col(key).alias("_k")).agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_rows"))
-    reason = (F.when(F.col("_k").isNull(), "null_key")
-              .when(~F.col("_lo").eqNullSafe(F.col("_hi")), "key_conflict"))
-    per_key = per_key.withColumn("reason", reason)
-    clean = per_key.filter(F.col("reason").isNull()).select("_lo.*")
-    bad = per_key.filter(F.col("reason").isNotNull()).select("_k", "reason")
-    quarantined = df.join(bad, F.col(key).eqNullSafe(F.col("_k")), "inner").drop("_k")
-    counts = per_key.agg(
-        F.sum("_rows").alias("rows_read"),
-        F.count_if(F.col("reason").isNull()).alias("rows_written"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("_rows"))), F.lit(0)).alias("rows_quarantined"),
-    )
-    return clean, quarantined, counts
+        return df, df.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    keyed = df.filter(F.col(key).isNotNull())
+    repeated = stable(keyed.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_k"))
+    again = stable(keyed.join(repeated, F.col(key) == F.col("_k"), "left_semi"))
+    row = F.struct(*df.columns)
+    versions = again.groupBy(F.col(key).alias("_k")).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    once = keyed.join(repeated, F.col(key) == F.col("_k"), "left_anti")
+    clean = once.unionByName(versions.filter(same).select("_lo.*"))
+    conflicts = again.join(versions.filter(~same).select("_k"), F.col(key) == F.col("_k"), "left_semi")
+    quarantined = conflicts.withColumn("reason", F.lit("key_conflict")).unionByName(
+        df.filter(F.col(key).isNull()).withColumn("reason", F.lit("null_key")))
+    return clean, quarantined
 
 
 def snapshot_ingest(spark: SparkSession, source: str, target: str, sid: str | None = None) -> DataFrame:
     """Read the raw tables at ``source`` with their declared schemas, drop redelivered rows,
     quarantine key conflicts, and publish a clean snapshot under ``target``.
 
-    Returns one row per table: rows read, written and quarantined. Quarantined
-    rows are kept with their reason under ``<target>/quarantine/<snapshot>/``."""
+    Returns one row per table: rows read, written and quarantined, the latter two counted in the files
+    written. Quarantined rows are kept with their reason under ``<target>/quarantine/<snapshot>/``."""
     sid = sid or snapshot.snapshot_id("ingest", source, snapshot.source_version(spark, source))
-    clean: dict[str, DataFrame] = {}
-    stats: list[DataFrame] = []
+    quarantine = f"{target.rstrip('/')}/quarantine/{sid}"
+    paths = snapshot.published_paths(spark, target, sid)
+    if not paths:
+        clean: dict[str, DataFrame] = {}
+        for name in schemas.CORE_TABLES:
+            clean[name], bad = split_clean(read_table(spark, source, name), schemas.KEYS.get(name))
+            bad.write.mode("overwrite").parquet(f"{quarantine}/{name}.parquet")
+        paths = snapshot.write_snapshot(spark, target, sid, clean)
+    stats = []
     for name in schemas.CORE_TABLES:
-        raw = read_table(spark, source, name)
-        key = schemas.KEYS.get(name)
-        good, bad, counts = split_clean(raw, key)
-        clean[name] = good
-        bad.write.mode("overwrite").parquet(f"{target.rstrip('/')}/quarantine/{sid}/{name}.parquet")
-        stats.append(counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_quarantined"))
-    snapshot.write_snapshot(spark, target, sid, clean)
-    out = reduce(DataFrame.unionByName, stats)
-    return out.select("table_name", *[F.col(c).cast("bigint").alias(c) for c in
-                                      ("rows_read", "rows_written", "rows_quarantined")])
+        files = {"rows_read": read_table(spark, source, name),
+                 "rows_written": spark.read.schema(schemas.CORE_TABLES[name]).parquet(paths[name]),
+                 "rows_quarantined": spark.read.schema(schemas.CORE_TABLES[name]).parquet(f"{quarantine}/{name}.parquet")}
+        counts = one_row(*[df.agg(F.count(F.lit(1)).alias(column)) for column, df in files.items()])
+        stats.append(counts.select(F.lit(name).alias("table_name"), *files))
+    return reduce(DataFrame.unionByName, stats)
 
 
 def snapshot_publish(spark: SparkSession, tables: dict[str, DataFrame], target: str,

@@ -27,8 +27,11 @@ def _count(name: str = "n"):
     return F.count(F.lit(1)).alias(name)
 
 
-def summary(t: Tables) -> DataFrame:
-    """Headline figures over live guardian accounts, payments and sessions (one row)."""
+def summary(t: Tables, answered: DataFrame | None = None) -> DataFrame:
+    """Headline figures over live guardian accounts, payments and sessions (one row).
+
+    ``answered``: the answered sessions, where they are known already."""
+    answered = facts.answered_sessions(t.messages) if answered is None else answered
     payers = facts.confirmed_payers(t.payments)
     live = facts.live_guardian_users(t.users).select("id", "status")
     accounts = flag_join(live, "id", payers, "user_id", "premium").agg(
@@ -40,7 +43,7 @@ def summary(t: Tables) -> DataFrame:
         numbers.money(F.sum("amount_usd")).alias("revenue_usd"))
 
     sessions = t.chat_sessions.select("id", "classification_id", "er_confirmed", "feedback_score")
-    sessions = flag_join(sessions, "id", facts.answered_sessions(t.messages), "session_id", "answered")
+    sessions = flag_join(sessions, "id", answered, "session_id", "answered")
     sessions = facts.with_class_name(sessions, t.classification)
     emergency = F.col("class_name") == _EMERGENCY
     usage = sessions.agg(
@@ -247,10 +250,13 @@ def children_by_age(t: Tables, as_of: AsOf = AS_OF) -> DataFrame:
     return d.groupBy("bucket", "position").agg(_count("value")).select("bucket", "value", "position")
 
 
-def chat_totals(t: Tables) -> DataFrame:
-    """Session states and mean sessions and emergencies per guardian account."""
+def chat_totals(t: Tables, answered: DataFrame | None = None) -> DataFrame:
+    """Session states and mean sessions and emergencies per guardian account.
+
+    ``answered``: the answered sessions, where they are known already."""
+    answered = facts.answered_sessions(t.messages) if answered is None else answered
     s = t.chat_sessions.select("id", "status", "classification_id")
-    s = flag_join(s, "id", facts.answered_sessions(t.messages), "session_id", "answered")
+    s = flag_join(s, "id", answered, "session_id", "answered")
     s = facts.with_class_name(s, t.classification)
     agg = s.agg(
         _count("total"),

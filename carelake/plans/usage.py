@@ -21,6 +21,11 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
     return one_per_key(runs, "id")
 
 
+def _runs(t: Tables, runs: DataFrame | None) -> DataFrame:
+    """``runs``, where the distinct runs are known already, else those of ``t``."""
+    return distinct_runs(t.ai_model_runs) if runs is None else runs
+
+
 def both_tokens(c_in: str = "input_tokens", c_out: str = "output_tokens") -> Column:
     """Tokens of a run counted only when both sides are known."""
     return F.col(c_in).cast("bigint") + F.col(c_out).cast("bigint")
@@ -39,9 +44,9 @@ def _finish(df: DataFrame, *keys: str) -> DataFrame:
                      numbers.money(F.col("_cost"), 4).alias("cost_usd"))
 
 
-def usage_summary(t: Tables) -> DataFrame:
+def usage_summary(t: Tables, runs: DataFrame | None = None) -> DataFrame:
     """Totals over all runs: calls, token sums, cost (4 decimals) and mean latency."""
-    r = distinct_runs(t.ai_model_runs).agg(
+    r = _runs(t, runs).agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("input_tokens").alias("_in"),
         F.sum("output_tokens").alias("_out"),
@@ -60,15 +65,15 @@ def usage_summary(t: Tables) -> DataFrame:
     )
 
 
-def usage_by_day(t: Tables) -> DataFrame:
+def usage_by_day(t: Tables, runs: DataFrame | None = None) -> DataFrame:
     """Per calendar date of the call: calls, tokens (runs with both sides known) and cost."""
-    r = distinct_runs(t.ai_model_runs)
+    r = _runs(t, runs)
     return _finish(r.groupBy(F.to_date("created_at").alias("date")).agg(*_measures()), "date")
 
 
-def usage_by_user(t: Tables) -> DataFrame:
+def usage_by_user(t: Tables, runs: DataFrame | None = None) -> DataFrame:
     """Usage per guardian, reached through the run's session; runs without one drop out."""
-    per_session = (distinct_runs(t.ai_model_runs).filter(F.col("session_id").isNotNull())
+    per_session = (_runs(t, runs).filter(F.col("session_id").isNotNull())
                    .groupBy("session_id").agg(
                        F.count(F.lit(1)).alias("calls"),
                        F.sum(both_tokens()).alias("_tokens"),

@@ -160,7 +160,16 @@ def test_constraint_checks_on_a_batch(spark):
     batch = frame(spark, "guardians", [{"id": "g1", "user_id": "u1"}, {"id": "g1", "user_id": "u9"},
                                        {"id": None, "user_id": "u1"}, {"id": "g2", "user_id": None}])
     users = frame(spark, "users", [{"id": "u1"}])
-    keys = {(r["violation"], r["value"], r["rows"]) for r in integrity.key_violations(batch, "guardians", "id").collect()}
-    assert keys == {("duplicate_key", "g1", 2), ("null_key", None, 1)}
-    refs = integrity.reference_violations(batch, "guardians", "user_id", users, "id").collect()
-    assert [(r["value"], r["rows"]) for r in refs] == [("u9", 1)]
+    found = integrity.violations({"guardians": batch, "users": users}, [("guardians", "user_id", "users")]).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("guardians", "id", "duplicate_key", "g1", 2),
+        ("guardians", "id", "null_key", None, 1),
+        ("guardians", "user_id", "broken_reference", "u9", 1)]
+
+
+def test_constraint_checks_read_each_table_once(spark):
+    from carelake.plans import integrity
+    from carelake.sources.tables import load_tables
+    from tests.conftest import data_dir
+    plan = integrity.check_constraints(load_tables(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 12 and "Join" not in plan
