@@ -94,7 +94,8 @@ def read_manifest(spark: SparkSession, root: str, sid: str | None = None) -> Dat
 
 
 def load_snapshot(spark: SparkSession, root: str, sid: str | None = None) -> Tables:
-    """Tables of a published snapshot, read through its manifest."""
+    """Tables of a published snapshot, read through its manifest. A listed table whose files are gone,
+    optional or not, is an error."""
     paths = {r["table_name"]: r["path"] for r in read_manifest(spark, root, sid).collect()}
     t = Tables(spark, root, _paths=paths)
     for name, p in paths.items():

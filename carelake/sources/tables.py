@@ -20,24 +20,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _scan(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table at ``root``, or None if nothing lies at its path. Any other fault is an error."""
+    try:
+        return spark.read.schema(schemas.ALL_TABLES[name]).parquet(table_path(root, name))
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; optional tables may be absent."""
-    schema = schemas.ALL_TABLES[name]
-    path = table_path(root, name)
+    """Scan one table with its declared schema. An optional table that an extract lacks is empty; a
+    missing core table is an error."""
+    found = _scan(spark, root, name)
+    if found is not None:
+        return found
     if name not in schemas.OPTIONAL_TABLES:
-        return spark.read.schema(schema).parquet(path)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        raise FileNotFoundError(table_path(root, name))
+    return spark.createDataFrame([], schemas.ALL_TABLES[name])
 
 
 def exists(spark: SparkSession, root: str, name: str) -> bool:
-    try:
-        spark.read.schema(schemas.ALL_TABLES[name]).parquet(table_path(root, name))
-    except AnalysisException:
-        return False
-    return True
+    return _scan(spark, root, name) is not None
 
 
 @dataclass
@@ -54,7 +59,11 @@ class Tables:
         if name.startswith("_") or name not in schemas.ALL_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            if self._paths and name in schemas.OPTIONAL_TABLES:
+                # A published snapshot lists all its tables, so this one never existed.
+                self._cache[name] = self.spark.createDataFrame([], schemas.ALL_TABLES[name])
+            else:
+                self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":

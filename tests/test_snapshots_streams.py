@@ -1,7 +1,10 @@
 """Snapshot round trips, stream-equals-batch and approximate counts on the small tables."""
 
 import tempfile
+from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from carelake.plans import approx, integrity, usage
@@ -10,6 +13,7 @@ from carelake.sources.tables import load_tables
 from carelake.streaming import streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from tests.frames import frame
 
 
 def test_publish_reads_back_the_same_rows(spark):
@@ -27,6 +31,18 @@ def test_publish_reads_back_the_same_rows(spark):
     assert snapshot.read_manifest(spark, target).select("snapshot_id").distinct().collect()[0][0] == "s1"
 
 
+def test_lost_tables_are_errors_and_absent_ones_are_empty(spark, tmp_path):
+    rows = frame(spark, "hospitals", [{"id": "h1", "name": "Centro"}])
+    snapshot.write_snapshot(spark, str(tmp_path), "s1", {"hospitals": rows})
+    t = snapshot.load_snapshot(spark, str(tmp_path))
+    assert t.hospitals.count() == 1 and t.specialties.count() == 0
+    with pytest.raises(FileNotFoundError):
+        load_tables(spark, str(tmp_path)).users
+    Path(t.files()["hospitals"].removeprefix("file:")).rename(tmp_path / "elsewhere")
+    with pytest.raises(AnalysisException):
+        snapshot.load_snapshot(spark, str(tmp_path))
+
+
 def test_ingest_accounts_for_every_row(spark):
     root = data_dir("odd")
     out = integrity.snapshot_ingest(spark, root, tempfile.mkdtemp(prefix="ingest-")).collect()
