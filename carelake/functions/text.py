@@ -6,6 +6,8 @@ so Unicode-aware variants are spelled out with Java regular expressions.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,20 @@ def equals_folded(c: Column | str, value: str) -> Column:
     return F.coalesce(folded(c) == F.lit(value), F.lit(False))
 
 
+def _accented() -> dict[str, str]:
+    """Every single letter with accents below U+2000, and the letter without them."""
+    parts = {chr(c): unicodedata.normalize("NFD", chr(c)) for c in range(0xC0, 0x2000)}
+    return {c: p[0] for c, p in parts.items() if len(p) > 1 and p[0].isalpha() and all(map(unicodedata.combining, p[1:]))}
+
+
+_PLAIN = _accented()
+
+
+def unaccent(c: Column | str) -> Column:
+    """Letters without their accents: ``ñ`` becomes ``n``. Case stays."""
+    return F.regexp_replace(F.translate(col(c), "".join(_PLAIN), "".join(_PLAIN.values())), r"\p{M}+", "")
+
+
 def digits_only(c: Column | str) -> Column:
     """Keep only the (Unicode) decimal digits of a value."""
     return F.regexp_replace(col(c), r"(?U)\D", "")

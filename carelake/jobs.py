@@ -11,8 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import (approx, changes, clinical, enrolment, export, followup, households, integrity, metrics, return_model,
-                            search, sessions, staff, triage_model, usage, views)
+from carelake.plans import (approx, changes, clinical, enrolment, export, followup, households, integrity, metrics, privacy,
+                            return_model, search, sessions, staff, subscriptions, triage_model, usage, views)
 from carelake.session import shared_folder
 from carelake.sources import snapshot
 from carelake.sources.tables import load_tables
@@ -253,7 +253,8 @@ def clinical_history_export(spark: SparkSession, path: str, as_of: str = AS_OF)
 
 # Version of each stream's state layout: bump it when a stream's aggregation changes, so the
 # new code starts from a fresh checkpoint instead of failing on the old state.
-STREAM_STATE_VERSION = {"usage_by_day_stream": "1", "session_answer_stream": "1", "message_stream_ingest": "1"}
+STREAM_STATE_VERSION = {"usage_by_day_stream": "1", "session_answer_stream": "1", "message_stream_ingest": "1",
+                        "unanswered_red_flags": "1"}
 
 
 def work_dir(spark: SparkSession, job: str, path: str) -> str:
@@ -288,6 +289,16 @@ def merge_duplicate_accounts(spark: SparkSession, path: str, as_of: str = AS_OF)
     return result.outcomes
 
 
+def erase_families(spark: SparkSession, path: str, before: str = AS_OF) -> DataFrame:
+    """Publishes all tables without the families that left before a time and returns the rows erased from each."""
+    t, target = load_tables(spark, path), work_dir(spark, "erase_families", path)
+    sid = snapshot.snapshot_id("erase", path, before, snapshot.source_version(spark, path))
+    if not snapshot.published_paths(spark, target, sid):
+        left = privacy.without_families(t, before)
+        snapshot.write_snapshot(spark, target, sid, left, {n: p for n, p in t.files().items() if n not in left})
+    return privacy.rows_erased(t, snapshot.load_snapshot(spark, target, sid))
+
+
 def inactive_session_sweep(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
     return sessions.inactive_session_sweep(load_tables(spark, path), as_of)
 
@@ -321,8 +332,17 @@ def message_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     return streams.message_stream_ingest(spark, path, f"{base}/table", f"{base}/checkpoint")
 
 
+def unanswered_red_flags(spark: SparkSession, path: str) -> DataFrame:
+    base = work_dir(spark, "unanswered_red_flags", path)
+    return streams.unanswered_red_flags(spark, path, f"{base}/table", f"{base}/checkpoint")
+
+
 # Model and export
 
+def subscription_movements(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    return subscriptions.subscription_movements(load_tables(spark, path), as_of)
+
+
 def signup_cohorts(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
     return followup.signup_cohorts(load_tables(spark, path), as_of)
 

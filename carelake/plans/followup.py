@@ -153,3 +153,26 @@ def bot_response_times(t: Tables) -> DataFrame:
     shares = waits.join(months, "month").groupBy("month").agg(at(50).alias("median_seconds"), at(95).alias("p95_seconds"))
     return months.join(shares, "month", "left").select(
         "month", "turns", "answered", numbers.pct(F.col("answered"), F.col("turns")).alias("answered_rate"), "median_seconds", "p95_seconds")
+
+
+def unanswered_flags(messages: DataFrame, flags: DataFrame, minutes: int = 5) -> DataFrame:
+    """Family messages with a red flag that the bot didn't answer in time: message_id, session_id, flags (sorted),
+    sent_at and answered_at, the first later reply if there is one.
+
+    Only a bot message later than the flagged one is a reply. Repeated messages and flags count once. As in
+    ``family_turns``, sessions are cut by the hour, and one row per hour carries the next reply across hours."""
+    raised = flags.where("flag_type is not null").groupBy(F.col("message_id").alias("id")).agg(F.array_sort(F.collect_set("flag_type")).alias("flags"))
+    m = one_per_key(messages.select("id", "session_id", "created_at", "sender_role"), "id")
+    asked = m.where(facts.is_family_role("sender_role")).join(raised, "id").drop("sender_role")
+    replies = m.where(facts.is_bot_role("sender_role")).select("session_id", F.col("created_at").alias("reply"), "created_at").distinct()
+    rows = asked.unionByName(replies, allowMissingColumns=True).withColumn("at", dates.micros("created_at"))
+    rows = rows.withColumn("hour", F.floor(F.col("at") / F.lit(3_600_000_000)))
+    # Newest first, so the frame of all later rows only grows.
+    later = Window.partitionBy("session_id", "hour").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("session_id", "hour").agg(F.min("reply").alias("reply"))
+    after = Window.partitionBy("session_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("session_id", "hour", F.last("reply", ignorenulls=True).over(after).alias("next_hours"))
+    found = rows.withColumn("same_hour", F.min("reply").over(later)).where("id is not null").join(hours, ["session_id", "hour"], "left")
+    found = found.withColumn("answered_at", F.coalesce("same_hour", "next_hours"))
+    late = F.col("answered_at").isNull() | (dates.micros("answered_at") - F.col("at") > minutes * 60_000_000)
+    return found.where(late).select(F.col("id").alias("message_id"), "session_id", "flags", F.col("created_at").alias("sent_at"), "answered_at")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import facts
+from carelake.plans.followup import unanswered_flags
 from carelake.plans.usage import both_tokens
 from carelake.sources import schemas
 from carelake.sources.tables import table_path
@@ -153,3 +154,31 @@ def message_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint
     """Land everything available of the message stream exactly once and return the table."""
     start_message_ingest(spark, source, out, checkpoint, max_files).awaitTermination()
     return spark.read.schema(schemas.MESSAGES).parquet(out)
+
+
+def start_flag_watch(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None,
+                     interval: str | None = None) -> list[StreamingQuery]:
+    """Start landing what the watch over red flags needs: who wrote when (no texts), and the flags.
+
+    Both streams keep no state: repeated rows are dropped when the list is read, so late rows count however
+    old they are. See ``start_keyed_updates`` for ``interval``."""
+    turns = read_stream(spark, source, "messages", max_files).select("id", "session_id", "sender_role", "created_at")
+    turns = turns.where(facts.is_family_role("sender_role") | facts.is_bot_role("sender_role"))
+    started = []
+    for name, rows in (("turns", turns), ("flags", read_stream(spark, source, "message_flags", max_files))):
+        writer = rows.writeStream.format("parquet").option("path", f"{out}/{name}").option("checkpointLocation", f"{checkpoint}/{name}")
+        started.append((writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start())
+    return started
+
+
+def read_flag_watch(spark: SparkSession, out: str) -> DataFrame:
+    """The flagged messages without a timely answer, by all rows landed so far."""
+    turns = spark.read.schema("id string, session_id string, sender_role string, created_at timestamp_ntz").parquet(f"{out}/turns")
+    return unanswered_flags(turns, spark.read.schema(schemas.MESSAGE_FLAGS).parquet(f"{out}/flags"))
+
+
+def unanswered_red_flags(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Land everything available of both streams and return the current list."""
+    for query in start_flag_watch(spark, source, out, checkpoint, max_files):
+        query.awaitTermination()
+    return read_flag_watch(spark, out)
