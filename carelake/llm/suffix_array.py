@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from carelake.llm.hashing import spread
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``text`` (an array of bytes) in order; an end sorts before any byte.
@@ -50,18 +52,28 @@ def _names(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndar
     end[leftmost] = np.append(leftmost[1:] + 1, len(text) + 1)
     a, b = order[:-1], order[1:]
     same = (end[a] - a == end[b] - b) & (end[a] <= len(text)) & (end[b] <= len(text))
-    left, k = np.flatnonzero(same), 0
+    left = np.flatnonzero(same)
+    run_end = _runs(text)[1]
+    at, beside = a[left], b[left]
     while len(left):
-        differ = text[a[left] + k] != text[b[left] + k]
+        differ = text[at] != text[beside]
         same[left[differ]] = False
-        k += 1
-        left = left[~differ]
-        left = left[a[left] + k < end[a[left]]]
+        # Equal values in a row are passed at once: a substring rises and falls, so it has few such runs.
+        step = np.minimum(run_end[at] - at, run_end[beside] - beside)
+        at, beside = at + step, beside + step
+        more = ~differ & (at < end[a[left]])
+        left, at, beside = left[more], at[more], beside[more]
     rank = np.zeros(len(text), np.int64)
     rank[order] = np.concatenate([[0], np.cumsum(~same)])
     return rank[leftmost]
 
 
+def _runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the run of equal values around each position."""
+    bounds = np.concatenate([[0], np.flatnonzero(text[1:] != text[:-1]) + 1, [len(text)]])
+    return np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
+
+
 def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """Order of all suffixes from that of the leftmost-smaller ones, a bucket of equal first values at a time."""
     n = len(text)
@@ -73,8 +85,21 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     seed_end = np.cumsum(np.bincount(text[leftmost], minlength=len(count)))
     order = np.zeros(n, np.int64)
 
+    run_start = _runs(text)[0]
+    turn = np.append(False, text[1:] != text[:-1])
+
+    def through_runs(block: np.ndarray) -> np.ndarray:
+        """The block and all suffixes that start earlier in the same runs of one value: first those one place earlier, and so on."""
+        inside = block[~turn[block]]
+        size = inside - run_start[inside]
+        if not size.any():
+            return block
+        back = spread(np.ones(len(inside), np.int64), size)
+        return np.concatenate([block, (np.repeat(inside, size) - back)[np.argsort(back, kind="stable")]])
+
     def place(block: np.ndarray, kind: bool, slot: np.ndarray, step: int) -> None:
-        block = block[block > 0] - 1
+        """Put the suffixes one place before ``block`` into their buckets, but for those in the same run."""
+        block = block[turn[block]] - 1
         block = block[smaller[block] == kind]
         if not len(block):
             return
@@ -90,16 +115,16 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     head[text[-1]] += 1
     used = np.flatnonzero(count)
     for c in used:
-        done = begin[c]
-        while done < head[c]:
-            block, done = order[done : head[c]], head[c]
-            place(block, False, head, 1)
+        block = through_runs(order[begin[c] : head[c]])
+        head[c] = begin[c] + len(block)
+        order[begin[c] : head[c]] = block
+        place(block, False, head, 1)
         place(seeds[seed_end[c - 1] if c else 0 : seed_end[c]], False, head, 1)
     for c in used[::-1]:
-        done = end[c]
-        while done > tail[c]:
-            block, done = order[tail[c] : done][::-1], tail[c]
-            place(block, True, tail, -1)
+        block = through_runs(order[tail[c] : end[c]][::-1])
+        tail[c] = end[c] - len(block)
+        order[tail[c] : end[c]] = block[::-1]
+        place(block, True, tail, -1)
         place(order[begin[c] : head[c]][::-1], True, tail, -1)
     return order
 

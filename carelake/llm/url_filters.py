@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Visits of one domain are dealt over so many join keys: a top-level domain has a large share of all hosts.
+_WAYS = 16
+
+
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL without port, user and closing dot; null without one."""
     host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
@@ -38,8 +42,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
     visits = rows.where("host is not null and fetched_day is not null").select("host", "fetched_day").distinct()
     labels = F.split("host", r"\.")
     domain = F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
-    spans = validity(entries)
-    active = visits.withColumn("domain", domain).join(spans, "domain").where("fetched_day >= from_day and (to_day is null or fetched_day < to_day)")
+    spans = validity(entries).withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(_WAYS - 1))))
+    way = F.pmod(F.xxhash64("host", "fetched_day"), F.lit(_WAYS)).cast("int")
+    active = visits.select("*", domain.alias("domain"), way.alias("way")).join(spans, ["domain", "way"]).where("fetched_day >= from_day and (to_day is null or fetched_day < to_day)")
     verdicts = active.groupBy("host", "fetched_day").agg(F.sort_array(F.collect_set(F.coalesce("category", F.lit("")))).alias("categories"))
     out = rows.join(verdicts, ["host", "fetched_day"], "left")
     categories = F.coalesce("categories", F.array().cast("array<string>"))

@@ -67,6 +67,13 @@ def test_empty_table(spark):
     assert remove_repeated_bytes(empty).count() == remove_repeated_passages(empty).count() == 0
 
 
+def test_suffix_array_passes_long_runs_at_once():
+    text = np.repeat(np.frombuffer(b"b a b aab ", np.uint8), [1, 9000, 1, 9000, 1, 8999, 7, 1, 1, 9000])
+    order, data = suffix_array(text), text.tobytes()
+    assert sorted(order.tolist()) == list(range(len(text)))
+    assert all(data[a:] < data[b:] for a, b in zip(order[:-1], order[1:], strict=True))
+
+
 def test_suffix_array_and_common_prefixes():
     for seed in range(400):
         r = random.Random(seed)
