@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
-from carelake.llm.byte_dedup import remove_repeated_bytes
+from carelake.llm.byte_dedup import equal_strings, remove_repeated_bytes
+from carelake.llm.hashing import grams, lowest
+from carelake.llm.repeats import Passages, _classes
 from carelake.llm.suffix_array import common_prefixes, suffix_array
 from carelake.llm.word_dedup import remove_repeated_passages
 
@@ -86,3 +88,26 @@ def test_suffix_array_and_common_prefixes():
             while max(a, b) + n < len(text) and text[a + n] == text[b + n]:
                 n += 1
             assert shared[b] == n
+
+
+def test_index_takes_only_pieces_that_may_match_and_few_at_a_time():
+    sizes = []
+
+    def classes(units, first, window):
+        sizes.append(len(units))
+        return equal_strings(units, first, window)
+
+    r = np.random.default_rng(3)
+    lone, twice = r.integers(0, 250, (9000, 60), np.uint8), r.integers(0, 250, (8000, 50), np.uint8)
+    edges = np.stack([np.concatenate([np.full((8000, 1), c, np.uint8), twice], axis=1) for c in (251, 252)])
+    # All windows of a piece have the same lowest gram.
+    low = lowest(grams(edges.ravel(), 16), 35)
+    at = np.arange(8000 * 2 - 1).reshape(-1) * 51
+    same = np.append(low[at] == low[at + 1], False).reshape(2, 8000).all(axis=0)
+    edges, n = edges[:, same], int(same.sum())
+    units = np.concatenate([lone.ravel(), edges.ravel()])
+    first = np.concatenate([np.arange(9000) * 60, 540_000 + np.arange(2 * n + 1) * 51])
+    kind = _classes(Passages(50, 16, 1, None, classes, None, ""), units, first)
+    assert n > 6000 and sum(sizes) == edges.size and max(sizes) < 400_000
+    a, b = kind[99_000:].reshape(2, n, 2)
+    assert (a[:, 1] == b[:, 1]).all() and len(np.unique(a[:, 1])) == n
