@@ -57,6 +57,14 @@ def flag_join(df: DataFrame, on: Column | str, keys: DataFrame, key: str, flag:
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def table_sized(df: DataFrame) -> DataFrame:
+    """A join side that grows with the tables, to be shuffled.
+
+    Spark guesses the size of a scan from its compressed files. The rows may take a hundred times as much,
+    and a side that looks small would be gathered by the driver and sent to every executor."""
+    return df.hint("merge")
+
+
 def attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Add the columns of ``scalars``, a global aggregate (exactly one row), to every row of ``df``.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carelake.functions import dates, text
 from carelake.functions.dates import AsOf
+from carelake.operators.ranking import stable
+from carelake.operators.relational import table_sized
 from carelake.plans import changes
 from carelake.plans.changes import AS_OF, ChangeResult, new_id
 from carelake.sources import schemas, snapshot
@@ -69,17 +71,19 @@ def merge_duplicate_accounts(t: Tables, as_of: AsOf = AS_OF) -> ChangeResult:
     first = t.guardians.groupBy("user_id").agg(F.min("id").alias("guardian_id"))
     email = F.lower(text.ustrip("email"))
     live = t.users.filter((F.col("role") == "guardian") & F.col("deleted_at").isNull() & (email != "")).select(
-        F.col("id").alias("user_id"), email.alias("email"), "created_at", "subscription_expires_at").join(first, "user_id")
+        F.col("id").alias("user_id"), email.alias("email"), "created_at", "subscription_expires_at").join(table_sized(first), "user_id")
     oldest = F.min_by(F.struct(F.col("user_id").alias("survivor_id"), F.col("guardian_id").alias("heir_id")), F.struct("created_at", "user_id"))
     families = live.groupBy("email").agg(oldest.alias("s"), F.max("subscription_expires_at").alias("latest"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("email", "s.*", "latest")
-    retired = live.join(families, "email").filter("user_id <> survivor_id").select("user_id", "survivor_id", "heir_id")
-    moved = t.guardians.select(F.col("id").alias("guardian_id"), "user_id").join(retired, "user_id")
+    # Every table and count below needs these few accounts, so they are found once.
+    families = stable(families)
+    retired = stable(table_sized(live).join(families, "email").filter("user_id <> survivor_id").select("user_id", "survivor_id", "heir_id"))
+    moved = stable(table_sized(t.guardians.select(F.col("id").alias("guardian_id"), "user_id")).join(retired, "user_id"))
 
     def moving(table: str, key: str, to: str, names: DataFrame) -> DataFrame:
         """All rows with their old key in ``_old`` if it changes."""
         heirs = names.select(F.col(key).alias("_old"), F.col(to).alias("_new"))
         df = t.get(table)
-        return df.join(heirs, df[key] == heirs["_old"], "left").withColumn(key, F.coalesce("_new", key)).drop("_new")
+        return table_sized(df).join(heirs, df[key] == heirs["_old"], "left").withColumn(key, F.coalesce("_new", key)).drop("_new")
 
     links = moving("guardian_dependent", "guardian_id", "heir_id", moved)
     sessions = moving("chat_sessions", "guardian_id", "heir_id", moved)

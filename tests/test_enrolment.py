@@ -41,3 +41,11 @@ def test_statement_lines_are_found_by_either_id(spark):
 def test_forecast_without_history_is_even(spark, tmp_path):
     t = tables(spark, guardians=[{"id": "g", "user_id": "u", "created_at": dt.datetime(2025, 9, 30)}])
     assert [tuple(r) for r in return_forecast(t, str(tmp_path)).collect()] == [("g", 0.5, False)]
+
+
+def test_merging_does_not_broadcast_tables(spark):
+    t = tables(
+        spark, users=[user("u1", "a@x.pa", 2), user("u2", "a@x.pa", 1)], guardians=[{"id": "g1", "user_id": "u1"}, {"id": "g2", "user_id": "u2"}],
+        guardian_dependent=[{"guardian_id": "g1", "dependent_id": "d", "is_primary": True}], payments=[{"id": "p", "user_id": "u1"}])
+    plan = enrolment.merge_duplicate_accounts(t).tables["payments"]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
