@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import codes, dates, text
 from carelake.functions.dates import AsOf
-from carelake.operators.relational import attach
+from carelake.operators.relational import attach, table_sized
 from carelake.plans.metrics import current_plan
 from carelake.sources import schemas, snapshot
 from carelake.sources.tables import Tables
@@ -285,8 +285,8 @@ def apply_plan_changes(t: Tables, changes: DataFrame, as_of: AsOf = AS_OF, batch
     confirmed = (t.payments.filter(F.col("status") == "confirmed").groupBy("user_id")
                  .agg(F.count(F.lit(1)).alias("_confirmed")))
     cheapest = cheapest_premium_plan(t.subscription_plans)
-    j = (c.join(first, "user_id", "left").join(users.withColumn("_exists", F.lit(True)), "user_id", "left")
-         .join(cur, "user_id", "left").join(confirmed, "user_id", "left"))
+    j = (c.join(first, "user_id", "left").join(table_sized(users.withColumn("_exists", F.lit(True))), "user_id", "left")
+         .join(table_sized(cur), "user_id", "left").join(table_sized(confirmed), "user_id", "left"))
     j = attach(j, cheapest)
     premium = F.col("plan").isin("premium_monthly", "premium_annual")
     outcome = (F.when(F.col("_exists").isNull(), "not_found")

@@ -21,7 +21,8 @@ def copy_children(t: Tables, requests: DataFrame, as_of: AsOf = AS_OF, batch_id:
     ``requests``: seq, guardian_id, dependent_id. An unknown guardian or child is not_found."""
     g = t.guardians.select(F.col("id").alias("guardian_id"), F.lit(True).alias("_g"))
     child = t.dependents.withColumnRenamed("id", "dependent_id")
-    r = requests.select("seq", "guardian_id", "dependent_id").join(g, "guardian_id", "left").join(child.withColumn("_d", F.lit(True)), "dependent_id", "left")
+    r = requests.select("seq", "guardian_id", "dependent_id").join(table_sized(g), "guardian_id", "left").join(
+        table_sized(child.withColumn("_d", F.lit(True))), "dependent_id", "left")
     r = r.withColumn("outcome", F.when(F.col("_g") & F.col("_d"), "accepted").otherwise("not_found"))
     r = r.withColumns({"id": new_id(batch_id, "dependent", F.col("seq")), "created_at": dates.as_of_ts(as_of)})
     new = r.filter(F.col("outcome") == "accepted")
@@ -50,14 +51,14 @@ def onboard_families(t: Tables, families: DataFrame, children: DataFrame, target
     wanted = children.select("seq", new_id(batch_id, "guardian", F.col("family")).alias("guardian_id"), "dependent_id")
     t = publish(copy_children(t, wanted, as_of, batch_id), "children")
     ids = families.select("seq", "plan", new_id(batch_id, "user", F.col("seq")).alias("user_id"), new_id(batch_id, "guardian", F.col("seq")).alias("guardian_id"))
-    plans = ids.filter("plan is not null").join(t.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    plans = ids.filter("plan is not null").join(table_sized(t.users.select(F.col("id").alias("user_id"))), "user_id", "left_semi")
     t = publish(changes.apply_plan_changes(t, plans.select("seq", "user_id", "plan"), as_of, batch_id), "plans")
 
     users = t.users.select(F.col("id").alias("user_id"), "email", "subscription_expires_at")
     links = t.guardian_dependent.join(ids, "guardian_id", "left_semi").groupBy("guardian_id").agg(F.count(F.lit(1)).alias("children"))
     paid = t.payments.filter(F.col("status") == "confirmed").join(ids, "user_id", "left_semi").groupBy("user_id").agg(F.sum("amount_usd").cast("decimal(12,2)").alias("amount_usd"))
-    out = ids.join(users, "user_id").join(t.guardians.select(F.col("id").alias("guardian_id"), "full_name"), "guardian_id")
-    return out.join(links, "guardian_id", "left").join(paid, "user_id", "left").select(
+    out = ids.join(table_sized(users), "user_id").join(table_sized(t.guardians.select(F.col("id").alias("guardian_id"), "full_name")), "guardian_id")
+    return out.join(table_sized(links), "guardian_id", "left").join(table_sized(paid), "user_id", "left").select(
         F.col("seq").cast("bigint"), "email", "full_name", F.coalesce("children", F.lit(0)).alias("children"), "amount_usd", "subscription_expires_at")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelake.functions import codes, dates, numbers, text
 from carelake.functions.dates import AsOf
 from carelake.operators import facts
-from carelake.operators.relational import attach, flag_join, keys_of, latest_by, one_row
+from carelake.operators.relational import attach, flag_join, keys_of, latest_by, one_row, table_sized
 from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
@@ -115,7 +115,7 @@ def current_plan(t: Tables) -> DataFrame:
     confirmed = t.payments.filter(F.col("status") == "confirmed")
     latest = latest_by(confirmed, "user_id", ["billing_cycle"], ["confirmed_at", "id"])
     users = t.users.select(F.col("id").alias("user_id"))
-    out = users.join(latest, "user_id", "left")
+    out = users.join(table_sized(latest), "user_id", "left")
     return out.select("user_id", codes.lookup(codes.PLAN, "billing_cycle", "free").alias("plan"))
 
 
