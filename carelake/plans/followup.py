@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake.functions import codes, dates, numbers
 from carelake.functions.dates import AsOf
 from carelake.operators import facts
-from carelake.operators.ranking import number_within
+from carelake.operators.ranking import number_within, stable
 from carelake.operators.relational import attach, keys_of, one_per_key
 from carelake.sources.tables import Tables
 
@@ -141,10 +141,11 @@ def bot_response_times(t: Tables) -> DataFrame:
     """Per month: turns of the family, the share answered by the bot, and the median and 95% wait in seconds.
 
     The waits are exact: every month's waits are numbered in order, and the one at each share is taken."""
-    turns = family_turns(t.messages).select("id", dates.year_month("began").alias("month"),
-                                            (dates.micros("replied") - dates.micros("began")).alias("wait"))
+    # Kept, as both the counts and the numbers need them. Equal waits may be numbered in any order.
+    turns = stable(family_turns(t.messages).select(dates.year_month("began").alias("month"),
+                                                   (dates.micros("replied") - dates.micros("began")).alias("wait")))
     months = turns.groupBy("month").agg(F.count(F.lit(1)).alias("turns"), F.count("wait").alias("answered"))
-    waits = number_within(turns.filter("wait is not null"), "month", ["wait", "id"], "nth")
+    waits = number_within(turns.filter("wait is not null"), "month", ["wait"], "nth")
 
     def at(percent: int) -> Column:
         """The wait that is the first to cover so many percent of the answered turns."""
