@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A key with more rows than this is joined in several parts.
+PART_ROWS = 10_000
+
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
     """Drop redelivered copies of rows sharing ``key``.
@@ -65,6 +68,24 @@ def table_sized(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def key_parts(df: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` with more than ``PART_ROWS`` rows, as ``_key``, and into how many ``_parts`` to deal them."""
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PART_ROWS)
+    return counts.select("_key", F.ceil(F.col("_n") / PART_ROWS).cast("int").alias("_parts"))
+
+
+def join_in_parts(df: DataFrame, other: DataFrame, key: str, by: str, parts: DataFrame) -> DataFrame:
+    """``df`` left-joined with ``other`` on ``key``, where one key may hold a large share of the rows of ``df``.
+
+    A join on the key alone sorts all rows of a key in one task. Here the rows of the keys in ``parts`` (of
+    ``key_parts``) are dealt over several join keys by the hash of ``by``, and ``other`` is repeated for each of them."""
+    # One row per PART_ROWS rows at most, so broadcasting it is safe.
+    parts, count = F.broadcast(parts), F.coalesce("_parts", F.lit(1))
+    dealt = df.join(parts, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn("_part", F.pmod(F.xxhash64(by), count).cast("int"))
+    repeated = other.join(parts, F.col(key) == F.col("_key"), "left").withColumn("_part", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("_key", "_parts").join(table_sized(repeated.drop("_key", "_parts")), [key, "_part"], "left").drop("_part")
+
+
 def attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Add the columns of ``scalars``, a global aggregate (exactly one row), to every row of ``df``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelake.functions import dates, text
 from carelake.functions.dates import AsOf
 from carelake.operators.ranking import stable
-from carelake.operators.relational import keys_of, one_per_key
+from carelake.operators.relational import join_in_parts, key_parts, keys_of, one_per_key
 from carelake.sources.tables import Tables
 
 AS_OF = "2025-12-01 00:00:00"
@@ -57,9 +57,11 @@ def mask_transcripts(t: Tables) -> DataFrame:
     """Every message once, with addresses, phone and document numbers and the family's own names masked.
 
     Messages of unknown sessions have no names to mask; null texts stay null."""
-    messages = one_per_key(t.messages.select("id", "session_id", "content"), "id")
+    # Copies are few: looking for them before the shuffle would only sort all texts once more.
+    messages = one_per_key(t.messages.select("id", "session_id", "content").repartition("id"), "id")
     names = F.coalesce("names", F.array().cast("array<string>"))
-    return messages.join(family_names(t), "session_id", "left").select(F.col("id").alias("message_id"), "session_id", masked(F.col("content"), names).alias("content"))
+    named = join_in_parts(messages, family_names(t), "session_id", "id", stable(key_parts(t.messages, "session_id")))
+    return named.select(F.col("id").alias("message_id"), "session_id", masked(F.col("content"), names).alias("content"))
 
 
 def without_families(t: Tables, before: AsOf = AS_OF) -> dict[str, DataFrame]:

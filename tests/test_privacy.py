@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from carelake import jobs
+from carelake.operators import relational
 from carelake.plans import privacy
 from carelake.sources import schemas, snapshot
 from tests.frames import frame, tables
@@ -32,6 +35,23 @@ def test_masks(spark):
     assert privacy.mask_transcripts(t).count() == len(cases) + 1
 
 
+def test_a_very_long_session_is_masked_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "PART_ROWS", 20, raising=False)
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    messages = [{"id": str(i), "session_id": "s" if i else "?", "content": f"Ana {i}"} for i in range(200)]
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        masked = privacy.mask_transcripts(tables(spark, **family(messages=[*messages, *messages[:50]])))
+        rows = masked.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.message_id: r.content for r in rows} == {str(i): f"[nombre] {i}" if i else "Ana 0" for i in range(200)}
+    assert len(rows) == 200 and len({r.task for r in rows if r.session_id == "s"}) > 1
+
+
 def test_erasure_spares_other_families(spark, tmp_path):
     gone = dt.datetime(2025, 11, 30)
     rows = {
